@@ -1,0 +1,126 @@
+"""Reference SQL (DuckDB dialect) that states what several jobs return.
+
+Each constant is one query over the landed tables registered as views under
+their own names (ride_messages, surge_log, legacy_log_lines).  The test
+suite runs them in DuckDB and compares with the Spark jobs.  Times come out as
+naive UTC timestamps.
+"""
+
+from __future__ import annotations
+
+# Decoded events: the ten fields plus event_ts, with the job's decode rules
+# (one JSON object, members of the right JSON type, strict ISO event time).
+_DECODE = r"""
+msg AS (
+  SELECT topic, kafka_partition, kafka_offset, timezone('UTC', broker_time) AS broker_time,
+         value, try(decode(value)) AS txt
+  FROM ride_messages
+),
+obj AS (
+  SELECT *, CASE WHEN coalesce(try(json_valid(txt)), false) AND json_type(txt) = 'OBJECT'
+                 THEN txt::JSON END AS o
+  FROM msg
+),
+fields AS (
+  SELECT topic, kafka_partition, kafka_offset, broker_time, value, txt, o,
+    CASE WHEN json_type(o, '$.request_id') = 'VARCHAR' THEN o ->> '$.request_id' END AS request_id,
+    CASE WHEN json_type(o, '$.rider_id') = 'VARCHAR' THEN o ->> '$.rider_id' END AS rider_id,
+    CASE WHEN json_type(o, '$.driver_id') = 'VARCHAR' THEN o ->> '$.driver_id' END AS driver_id,
+    CASE WHEN json_type(o, '$.event_type') = 'VARCHAR' THEN o ->> '$.event_type' END AS event_type,
+    CASE WHEN json_type(o, '$.pickup_lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (o ->> '$.pickup_lat')::DOUBLE END AS pickup_lat,
+    CASE WHEN json_type(o, '$.pickup_lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (o ->> '$.pickup_lon')::DOUBLE END AS pickup_lon,
+    CASE WHEN json_type(o, '$.dropoff_lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (o ->> '$.dropoff_lat')::DOUBLE END AS dropoff_lat,
+    CASE WHEN json_type(o, '$.dropoff_lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN (o ->> '$.dropoff_lon')::DOUBLE END AS dropoff_lon,
+    CASE WHEN json_type(o, '$.zone_id') = 'VARCHAR' THEN o ->> '$.zone_id' END AS zone_id,
+    CASE WHEN json_type(o, '$.event_time') = 'VARCHAR' THEN o ->> '$.event_time' END AS event_time
+  FROM obj
+),
+events AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(event_time,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN timezone('UTC', try_cast(
+           CASE WHEN regexp_matches(event_time, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN event_time
+                ELSE event_time || '+00:00' END AS TIMESTAMPTZ)) END AS event_ts
+  FROM fields
+)"""
+
+
+def _windowed(minutes: int) -> str:
+    return rf"""
+counts_{minutes} AS (
+  SELECT time_bucket(INTERVAL {minutes} MINUTE, event_ts, TIMESTAMP '1970-01-01') AS window_start,
+         zone_id,
+         count(*) FILTER (WHERE event_type = 'ride_request') AS demand_count,
+         count(*) FILTER (WHERE event_type = 'driver_available') AS supply_count
+  FROM events WHERE event_ts IS NOT NULL
+  GROUP BY ALL
+)"""
+
+
+def _priced(minutes: int, floor: float = 1.0, cap: float = 5.0, hot: float = 2.0) -> str:
+    return rf"""
+surge_{minutes} AS (
+  SELECT window_start, window_start + INTERVAL {minutes} MINUTE AS window_end, zone_id,
+         demand_count, supply_count,
+         CASE WHEN demand_count > supply_count
+              THEN least(greatest(demand_count::DOUBLE / greatest(supply_count, 1), {floor}), {cap})
+              ELSE {floor} END AS surge_multiplier
+  FROM counts_{minutes}
+),
+priced_{minutes} AS (
+  SELECT *, surge_multiplier > {hot} AS is_hotspot FROM surge_{minutes}
+)"""
+
+
+SURGE_ROWS = "WITH " + _DECODE + "," + _windowed(5) + "," + _priced(5)
+
+DECODED_MESSAGES_SQL = "WITH " + _DECODE + """
+SELECT topic, kafka_partition, kafka_offset, request_id, rider_id, driver_id, event_type,
+       pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, zone_id, event_time, event_ts
+FROM events"""
+
+DEMAND_SUPPLY_COUNTS_SQL = "WITH " + _DECODE + "," + _windowed(5) + """
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, zone_id,
+       demand_count, supply_count
+FROM counts_5"""
+
+SURGE_5MIN_SQL = SURGE_ROWS + """
+SELECT window_start, window_end, zone_id, demand_count, supply_count, surge_multiplier, is_hotspot
+FROM priced_5"""
+
+SURGE_DAILY_SQL = "WITH " + _DECODE + "," + _windowed(1440) + "," + _priced(1440) + """
+SELECT window_start, window_end, zone_id, demand_count, supply_count, surge_multiplier, is_hotspot
+FROM priced_1440"""
+
+SURGE_CUSTOM_PRICING_SQL = (
+    "WITH " + _DECODE + "," + _windowed(10) + "," + _priced(10, 1.0, 3.0, 1.5) + """
+SELECT window_start, window_end, zone_id, demand_count, supply_count, surge_multiplier, is_hotspot
+FROM priced_10"""
+)
+
+DEMAND_SUPPLY_RATIO_SQL = "WITH " + _DECODE + "," + _windowed(5) + """
+SELECT window_start, zone_id, demand_count, supply_count,
+       demand_count::DOUBLE / greatest(supply_count, 1) AS ratio,
+       demand_count::DOUBLE / greatest(supply_count, 1) > 5.0 AS capped
+FROM counts_5"""
+
+SURGE_TIERS_SQL = SURGE_ROWS + """
+SELECT window_start, zone_id, demand_count, supply_count, surge_multiplier, is_hotspot,
+       CASE WHEN surge_multiplier >= 2.0 THEN 'active'
+            WHEN surge_multiplier > 1.2 THEN 'elevated' ELSE 'normal' END AS tier
+FROM priced_5"""
+
+# Labels round 100 * m half up on the exact binary value, in integer arithmetic.
+_LABEL = """'x' || ((((surge_multiplier * 4503599627370496)::BIGINT * 100 + 2251799813685248) >> 52) // 100)::VARCHAR
+  || '.' || lpad(((((surge_multiplier * 4503599627370496)::BIGINT * 100 + 2251799813685248) >> 52) % 100)::VARCHAR, 2, '0')"""
+
+SURGE_LABELS_SQL = SURGE_ROWS + f"""
+SELECT window_start, zone_id, surge_multiplier,
+       {_LABEL} AS multiplier_label,
+       CASE WHEN is_hotspot THEN '\U0001F525 Yes' ELSE 'No' END AS hotspot_label
+FROM priced_5"""
