@@ -124,3 +124,207 @@ SELECT window_start, zone_id, surge_multiplier,
        {_LABEL} AS multiplier_label,
        CASE WHEN is_hotspot THEN '\U0001F525 Yes' ELSE 'No' END AS hotspot_label
 FROM priced_5"""
+
+# ---------------------------------------------------------------------------
+# Update-log views.  Log order: run_id, batch_id, window_start, zone_id (null
+# last), demand_count, supply_count.
+
+_LOG = """
+log AS (
+  SELECT run_id, batch_id, timezone('UTC', window_start) AS window_start,
+         timezone('UTC', window_end) AS window_end, zone_id, demand_count, supply_count,
+         surge_multiplier, is_hotspot
+  FROM surge_log
+)"""
+_DESC = ("run_id DESC, batch_id DESC, window_start DESC, zone_id DESC NULLS FIRST, "
+         "demand_count DESC, supply_count DESC")
+_ASC = "run_id, batch_id, window_start, zone_id NULLS LAST, demand_count, supply_count"
+_ROW = ("run_id, batch_id, window_start, window_end, zone_id, demand_count, supply_count, "
+        "surge_multiplier, is_hotspot")
+
+_COMPACTED = f"""
+compacted AS (
+  SELECT {_ROW} FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start, zone_id ORDER BY {_DESC}) AS rn
+    FROM log) WHERE rn = 1
+)"""
+_CURRENT = f"""
+current_board AS (
+  SELECT {_ROW} FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY window_start DESC) AS rn
+    FROM compacted) WHERE rn = 1
+)"""
+
+LOG_READ_SQL = f"WITH {_LOG} SELECT {_ROW} FROM log"
+
+LOG_COMPACTED_SQL = f"""WITH {_LOG}, {_COMPACTED}
+SELECT window_start, window_end, zone_id, demand_count, supply_count, surge_multiplier,
+       is_hotspot, run_id, batch_id FROM compacted"""
+
+BOARD_LAST_SQL = f"""WITH {_LOG}
+SELECT zone_id, run_id, batch_id, window_start, window_end, demand_count, supply_count,
+       surge_multiplier, is_hotspot FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY {_DESC}) AS rn FROM log)
+WHERE rn = 1"""
+
+_LOWEST = f"""
+lowest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY surge_multiplier, {_DESC}) AS rn
+    FROM log) WHERE rn = 1
+)"""
+
+BOARD_LOWEST_SQL = f"""WITH {_LOG}, {_LOWEST}
+SELECT zone_id, run_id, batch_id, window_start, demand_count, supply_count, surge_multiplier,
+       is_hotspot FROM lowest"""
+
+BOARD_PEAK_SQL = f"""WITH {_LOG}
+SELECT zone_id, run_id, batch_id, window_start, demand_count, supply_count, surge_multiplier,
+       is_hotspot FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY surge_multiplier DESC, {_DESC}) AS rn
+  FROM log) WHERE rn = 1"""
+
+BOARD_POSITIONS_SQL = f"""WITH {_LOG}, {_LOWEST}
+SELECT (row_number() OVER (ORDER BY surge_multiplier DESC, {_ASC}))::INTEGER AS position,
+       zone_id, surge_multiplier, window_start FROM lowest"""
+
+BOARD_CURRENT_SQL = f"""WITH {_LOG}, {_COMPACTED}, {_CURRENT}
+SELECT zone_id, window_start, window_end, demand_count, supply_count, surge_multiplier,
+       is_hotspot, run_id, batch_id FROM current_board"""
+
+BOARD_TOP_K_SQL = f"""WITH {_LOG}, {_COMPACTED}, {_CURRENT}
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY surge_multiplier DESC, zone_id NULLS LAST))::INTEGER AS rank,
+         zone_id, window_start, demand_count, supply_count, surge_multiplier, is_hotspot
+  FROM current_board) WHERE rank <= 5"""
+
+_LOG_LABEL = _LABEL
+_TIER = """CASE WHEN surge_multiplier >= 2.0 THEN 'active'
+            WHEN surge_multiplier > 1.2 THEN 'elevated' ELSE 'normal' END"""
+_HOT = "CASE WHEN is_hotspot THEN '\U0001F525 Yes' ELSE 'No' END"
+
+DASHBOARD_BOARD_SQL = f"""WITH {_LOG}
+SELECT (row_number() OVER (ORDER BY zone_id NULLS LAST))::INTEGER AS position, zone_id,
+       window_start, demand_count, supply_count, surge_multiplier, {_LOG_LABEL} AS multiplier_label,
+       {_TIER} AS tier, is_hotspot, {_HOT} AS hotspot_label
+FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY {_DESC}) AS rn FROM log)
+WHERE rn = 1"""
+
+HISTORY_BY_ZONE_SQL = f"""WITH {_LOG}
+SELECT row_number() OVER (ORDER BY zone_id NULLS LAST, run_id, batch_id, window_start,
+                                   demand_count, supply_count) AS position,
+       zone_id, run_id, batch_id, window_start, demand_count, supply_count,
+       {_LOG_LABEL} AS multiplier_label, {_TIER} AS tier, {_HOT} AS hotspot_label
+FROM log"""
+
+HISTORY_BY_SURGE_SQL = f"""WITH {_LOG}
+SELECT row_number() OVER (ORDER BY surge_multiplier DESC, {_ASC}) AS position,
+       zone_id, run_id, batch_id, window_start, demand_count, supply_count, surge_multiplier,
+       {_LOG_LABEL} AS multiplier_label, {_TIER} AS tier, {_HOT} AS hotspot_label
+FROM log"""
+
+ZONES_PRESENT_SQL = f"WITH {_LOG} SELECT zone_id, count(*) AS rows FROM log GROUP BY zone_id"
+
+BOARD_CHANGES_SQL = f"""WITH {_LOG},
+old_board AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY {_DESC}) AS rn
+                 FROM log WHERE window_start < TIMESTAMP '2025-03-05 07:00:00') WHERE rn = 1),
+new_board AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY {_DESC}) AS rn
+                 FROM log WHERE window_start >= TIMESTAMP '2025-03-05 07:00:00') WHERE rn = 1)
+SELECT CASE WHEN n.rn IS NOT NULL THEN n.zone_id ELSE o.zone_id END AS zone_id,
+       CASE WHEN o.rn IS NOT NULL AND n.rn IS NOT NULL THEN 'update'
+            WHEN n.rn IS NOT NULL THEN 'insert' ELSE 'retire' END AS action,
+       o.surge_multiplier AS old_multiplier, n.window_start AS new_window_start,
+       n.surge_multiplier AS new_multiplier
+FROM old_board o FULL OUTER JOIN new_board n ON o.zone_id IS NOT DISTINCT FROM n.zone_id"""
+
+HOTSPOT_TRANSITIONS_SQL = f"""WITH {_LOG}, {_COMPACTED},
+prev AS (
+  SELECT zone_id, window_start, surge_multiplier, is_hotspot,
+         lag(window_start) OVER (PARTITION BY zone_id ORDER BY window_start) AS prev_window_start,
+         lag(is_hotspot) OVER (PARTITION BY zone_id ORDER BY window_start) AS prev_hotspot
+  FROM compacted)
+SELECT zone_id, window_start, surge_multiplier, prev_window_start FROM prev
+WHERE is_hotspot AND (prev_window_start IS NULL OR NOT prev_hotspot)"""
+
+LOG_HOURLY_ROLLUP_SQL = f"""WITH {_LOG}, {_COMPACTED},
+hourly AS (
+  SELECT date_trunc('hour', window_start) AS hour_start, zone_id, count(*) AS windows,
+         sum(demand_count)::BIGINT AS demand_count, sum(supply_count)::BIGINT AS supply_count
+  FROM compacted GROUP BY ALL),
+priced AS (
+  SELECT *, CASE WHEN demand_count > supply_count
+                 THEN least(greatest(demand_count::DOUBLE / greatest(supply_count, 1), 1.0), 5.0)
+                 ELSE 1.0 END AS surge_multiplier FROM hourly)
+SELECT *, surge_multiplier > 2.0 AS is_hotspot FROM priced"""
+
+LOG_REVISION_COUNTS_SQL = f"""WITH {_LOG},
+per_batch AS (
+  SELECT run_id, window_start, zone_id, batch_id, count(*) AS rows,
+         min(demand_count) AS min_d, max(demand_count) AS max_d,
+         min(supply_count) AS min_s, max(supply_count) AS max_s
+  FROM log GROUP BY ALL),
+flagged AS (
+  SELECT *, coalesce(min_d < max(max_d) OVER w OR min_s < max(max_s) OVER w, false) AS went_down
+  FROM per_batch
+  WINDOW w AS (PARTITION BY run_id, window_start, zone_id ORDER BY batch_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT run_id, window_start, zone_id, sum(rows)::BIGINT AS rows, count(*) AS revisions,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       arg_max(max_d, (batch_id, max_d, max_s)) AS final_demand,
+       arg_max(max_s, (batch_id, max_d, max_s)) AS final_supply,
+       bool_or(went_down) AS decreased
+FROM flagged GROUP BY run_id, window_start, zone_id"""
+
+LOG_REPLAYED_BATCHES_SQL = f"""WITH {_LOG},
+copies AS (SELECT {_ROW}, count(*) AS n FROM log GROUP BY ALL)
+SELECT run_id, batch_id, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS extra_rows
+FROM copies GROUP BY run_id, batch_id HAVING sum(n) > count(*)"""
+
+LOG_RETENTION_SQL = f"""WITH {_LOG}
+SELECT {_ROW} FROM log WHERE window_end > TIMESTAMP '2025-03-07 00:00:00'"""
+
+LOG_TRUNCATE_SQL = f"WITH {_LOG} SELECT {_ROW} FROM log WHERE false"
+
+STREAM_LOG_SINK_SQL = f"WITH {_LOG} SELECT DISTINCT {_ROW} FROM log"
+
+_LEGACY = r"""
+legacy_text AS (
+  SELECT object_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t0
+  FROM legacy_log_lines),
+legacy_clean AS (
+  SELECT object_name, line_no,
+         CASE WHEN starts_with(t0, '[]') THEN regexp_replace(t0[3:], '^\s+|\s+$', '', 'g')
+              ELSE t0 END AS t
+  FROM legacy_text),
+legacy_json AS (
+  SELECT object_name, line_no,
+         CASE WHEN coalesce(try(json_valid(t)), false) THEN t::JSON END AS j
+  FROM legacy_clean),
+legacy_array AS (
+  SELECT object_name, line_no, j, unnest(range(json_array_length(j)::BIGINT)) AS i
+  FROM legacy_json WHERE json_type(j) = 'ARRAY'),
+legacy_items AS (
+  SELECT object_name, line_no, 1 AS item, j AS o FROM legacy_json WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT object_name, line_no, i + 1, json_extract(j, '$[' || i || ']') FROM legacy_array),
+legacy AS (
+  SELECT object_name, line_no, item::INTEGER AS item,
+         timezone('UTC', (o ->> '$.window_start')::TIMESTAMPTZ) AS window_start,
+         timezone('UTC', (o ->> '$.window_end')::TIMESTAMPTZ) AS window_end,
+         o ->> '$.zone_id' AS zone_id,
+         (o ->> '$.demand_count')::BIGINT AS demand_count,
+         (o ->> '$.supply_count')::BIGINT AS supply_count,
+         (o ->> '$.surge_multiplier')::DOUBLE AS surge_multiplier,
+         (o ->> '$.is_hotspot')::BOOLEAN AS is_hotspot
+  FROM legacy_items)"""
+
+LOG_LEGACY_READ_SQL = f"WITH {_LEGACY} SELECT * FROM legacy"
+
+LOG_APPEND_SQL = f"""WITH {_LOG}, {_LEGACY}
+SELECT 'log' AS source, {_ROW} FROM log
+UNION ALL
+SELECT 'legacy', NULL::BIGINT, NULL::BIGINT, window_start, window_end, zone_id, demand_count,
+       supply_count, surge_multiplier, is_hotspot FROM legacy"""
