@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.config import DEFAULT_GRID, LIFECYCLE_TYPES, GridConfig
 from zonepulse.functions.codec import decode_events, payload_text
 from zonepulse.functions.timeutil import hour_start, utc_day
-from zonepulse.functions.zones import cell_edges, grid_col, grid_row, implied_zone, on_grid
+from zonepulse.functions.zones import cell_edges, exact, grid_col, grid_row, implied_zone, on_grid
 from zonepulse.schemas import RECORD_KEY
 
 
@@ -114,12 +116,13 @@ def zone_mismatch(raw: DataFrame, grid: GridConfig = DEFAULT_GRID) -> DataFrame:
     named = (r < grid.rows) & (c < grid.cols) & lat.isNotNull() & lon.isNotNull()
     lat_lo, lat_hi = cell_edges(grid.origin_lat, grid.step, 1)[0]
     lon_lo, lon_hi = cell_edges(grid.origin_lon, grid.step, 1)[0]
-    step = F.lit(grid.step)
+    step = F.lit(Decimal(repr(grid.step)))
+    xlat, xlon = exact(lat), exact(lon)
     inside = (
-        (lat >= F.lit(lat_lo) + step * r)
-        & (lat < F.lit(lat_hi) + step * r)
-        & (lon >= F.lit(lon_lo) + step * c)
-        & (lon < F.lit(lon_hi) + step * c)
+        (xlat >= F.lit(lat_lo) + step * r)
+        & (xlat < F.lit(lat_hi) + step * r)
+        & (xlon >= F.lit(lon_lo) + step * c)
+        & (xlon < F.lit(lon_hi) + step * c)
     )
     return decoded.where(named & ~inside).select(
         *RECORD_KEY, "zone_id", "pickup_lat", "pickup_lon",

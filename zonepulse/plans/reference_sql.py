@@ -328,3 +328,186 @@ SELECT 'log' AS source, {_ROW} FROM log
 UNION ALL
 SELECT 'legacy', NULL::BIGINT, NULL::BIGINT, window_start, window_end, zone_id, demand_count,
        supply_count, surge_multiplier, is_hotspot FROM legacy"""
+
+# ---------------------------------------------------------------------------
+# Reports over the raw stream.
+
+_TIMED = "timed AS (SELECT * FROM events WHERE event_ts IS NOT NULL)"
+
+EVENT_REJECTS_SQL = "WITH " + _DECODE + r"""
+SELECT topic, kafka_partition, kafka_offset, broker_time,
+       CASE WHEN o IS NULL THEN 'not_an_object'
+            WHEN coalesce(json_type(o, '$.event_time'), 'NULL') <> 'VARCHAR' THEN 'no_event_time'
+            ELSE 'bad_event_time' END AS reason,
+       coalesce(txt, regexp_replace(replace(value::VARCHAR, '\x22', '"'), '\\x[89A-F][0-9A-F]', '�', 'g')) AS payload
+FROM events WHERE event_ts IS NULL"""
+
+PARTITION_OFFSETS_SQL = """
+SELECT topic, kafka_partition, count(*) AS records, min(kafka_offset) AS min_offset,
+       max(kafka_offset) AS max_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing_offsets,
+       timezone('UTC', min(broker_time)) AS first_broker_time,
+       timezone('UTC', max(broker_time)) AS last_broker_time,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values
+FROM ride_messages GROUP BY topic, kafka_partition"""
+
+DUPLICATE_PAYLOADS_SQL = "WITH " + _DECODE + """,
+grouped AS (
+  SELECT broker_time::DATE AS arrival_day, zone_id, count(*) AS records,
+         count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct_values
+  FROM events GROUP BY ALL),
+repeats AS (
+  SELECT arrival_day, zone_id, count(*) AS repeated_requests FROM (
+    SELECT broker_time::DATE AS arrival_day, zone_id, request_id FROM events
+    WHERE request_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL)
+SELECT g.arrival_day, g.zone_id, g.records, g.distinct_values::BIGINT AS distinct_values,
+       (g.records - g.distinct_values)::BIGINT AS extra_copies,
+       coalesce(r.repeated_requests, 0) AS repeated_requests
+FROM grouped g LEFT JOIN repeats r
+  ON g.arrival_day = r.arrival_day AND g.zone_id IS NOT DISTINCT FROM r.zone_id"""
+
+EVENT_TYPE_MIX_SQL = "WITH " + _DECODE + """,
+counts AS (SELECT zone_id, event_type, count(*) AS events FROM events GROUP BY ALL)
+SELECT zone_id, event_type, events, events / sum(events) OVER (PARTITION BY zone_id) AS share
+FROM counts"""
+
+_PARSE = """
+CASE WHEN regexp_full_match(zone_id, 'ZONE-[A-Z][1-9]') THEN ascii(zone_id[6]) - 65 END AS grid_row,
+CASE WHEN regexp_full_match(zone_id, 'ZONE-[A-Z][1-9]') THEN zone_id[7]::INTEGER - 1 END AS grid_col"""
+
+ZONE_CODE_PARSE_SQL = "WITH " + _DECODE + f""",
+counts AS (SELECT zone_id, count(*) AS events FROM events GROUP BY ALL),
+parsed AS (SELECT zone_id, events, {_PARSE} FROM counts)
+SELECT zone_id, events, grid_row::INTEGER AS grid_row, grid_col::INTEGER AS grid_col,
+       coalesce(grid_row < 5 AND grid_col < 5, false) AS on_grid
+FROM parsed"""
+
+ZONE_MISMATCH_SQL = "WITH " + _DECODE + f""",
+parsed AS (SELECT *, {_PARSE} FROM events),
+named AS (
+  SELECT * FROM parsed
+  WHERE grid_row < 5 AND grid_col < 5 AND pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL),
+located AS (
+  SELECT *,
+    CASE WHEN pickup_lat >= 40.745 AND pickup_lat < 40.755 THEN 0
+         WHEN pickup_lat >= 40.745 + 0.01 AND pickup_lat < 40.755 + 0.01 THEN 1
+         WHEN pickup_lat >= 40.745 + 0.02 AND pickup_lat < 40.755 + 0.02 THEN 2
+         WHEN pickup_lat >= 40.745 + 0.03 AND pickup_lat < 40.755 + 0.03 THEN 3
+         WHEN pickup_lat >= 40.745 + 0.04 AND pickup_lat < 40.755 + 0.04 THEN 4 END AS lr,
+    CASE WHEN pickup_lon >= -73.985 AND pickup_lon < -73.975 THEN 0
+         WHEN pickup_lon >= -73.985 + 0.01 AND pickup_lon < -73.975 + 0.01 THEN 1
+         WHEN pickup_lon >= -73.985 + 0.02 AND pickup_lon < -73.975 + 0.02 THEN 2
+         WHEN pickup_lon >= -73.985 + 0.03 AND pickup_lon < -73.975 + 0.03 THEN 3
+         WHEN pickup_lon >= -73.985 + 0.04 AND pickup_lon < -73.975 + 0.04 THEN 4 END AS lc
+  FROM named
+  WHERE NOT (pickup_lat >= 40.745 + 0.01 * grid_row AND pickup_lat < 40.755 + 0.01 * grid_row
+             AND pickup_lon >= -73.985 + 0.01 * grid_col AND pickup_lon < -73.975 + 0.01 * grid_col))
+SELECT topic, kafka_partition, kafka_offset, zone_id, pickup_lat, pickup_lon,
+       CASE WHEN lr IS NOT NULL AND lc IS NOT NULL THEN 'ZONE-' || chr(65 + lr) || (lc + 1)::VARCHAR END
+         AS implied_zone
+FROM located"""
+
+LATE_EVENT_SHARE_SQL = "WITH " + _DECODE + "," + _TIMED + """,
+lagged AS (SELECT *, epoch_us(broker_time) - epoch_us(event_ts) AS lag FROM timed)
+SELECT date_trunc('hour', broker_time) AS arrival_hour, zone_id, count(*) AS events,
+       count(*) FILTER (WHERE lag > 60000000) AS late_1m,
+       count(*) FILTER (WHERE lag > 300000000) AS late_5m,
+       count(*) FILTER (WHERE lag < 0) AS ahead,
+       (count(*) FILTER (WHERE lag > 60000000)) / count(*) AS late_share
+FROM lagged GROUP BY ALL"""
+
+LIFECYCLE_COUNTS_SQL = "WITH " + _DECODE + "," + _TIMED + """
+SELECT date_trunc('hour', event_ts) AS hour_start, zone_id,
+       count(*) FILTER (WHERE event_type = 'ride_accepted') AS accepted,
+       count(*) FILTER (WHERE event_type = 'ride_started') AS started,
+       count(*) FILTER (WHERE event_type = 'ride_completed') AS completed
+FROM timed WHERE event_type IN ('ride_accepted', 'ride_started', 'ride_completed')
+GROUP BY ALL"""
+
+ACTIVE_RIDERS_EXACT_SQL = "WITH " + _DECODE + "," + _TIMED + """
+SELECT event_ts::DATE AS day, zone_id,
+       count(DISTINCT CASE WHEN event_type = 'ride_request' THEN rider_id END) AS riders,
+       count(DISTINCT CASE WHEN event_type = 'driver_available' THEN driver_id END) AS drivers
+FROM timed GROUP BY ALL"""
+
+ZONE_SUMMARY_SQL = SURGE_ROWS + """,
+traffic AS (
+  SELECT zone_id, count(*) AS events,
+         count(*) FILTER (WHERE event_type = 'ride_request') AS demand_count,
+         count(*) FILTER (WHERE event_type = 'driver_available') AS supply_count
+  FROM events WHERE event_ts IS NOT NULL GROUP BY ALL),
+windows AS (
+  SELECT zone_id, count(*) AS windows, count(*) FILTER (WHERE is_hotspot) AS hotspot_windows,
+         count(*) FILTER (WHERE demand_count::DOUBLE / greatest(supply_count, 1) > 5) AS capped_windows,
+         max(surge_multiplier) AS max_multiplier, min(window_start) AS first_window,
+         max(window_start) AS last_window
+  FROM priced_5 GROUP BY ALL)
+SELECT t.zone_id, t.events, t.demand_count, t.supply_count, w.windows, w.hotspot_windows,
+       w.capped_windows, w.max_multiplier, w.first_window, w.last_window
+FROM traffic t JOIN windows w ON t.zone_id IS NOT DISTINCT FROM w.zone_id"""
+
+ZONE_HOUR_PROFILE_SQL = SURGE_ROWS + """
+SELECT zone_id, hour(window_start)::INTEGER AS hour_of_day, count(*) AS windows,
+       avg(surge_multiplier) AS mean_multiplier, avg(is_hotspot::DOUBLE) AS hotspot_share,
+       sum(demand_count)::BIGINT AS demand_count, sum(supply_count)::BIGINT AS supply_count
+FROM priced_5 GROUP BY ALL"""
+
+TIER_MINUTES_SQL = SURGE_ROWS + """
+SELECT zone_id, window_start::DATE AS day,
+       5 * count(*) FILTER (WHERE surge_multiplier <= 1.2) AS normal_minutes,
+       5 * count(*) FILTER (WHERE surge_multiplier > 1.2 AND surge_multiplier < 2.0) AS elevated_minutes,
+       5 * count(*) FILTER (WHERE surge_multiplier >= 2.0) AS active_minutes,
+       5 * count(*) FILTER (WHERE is_hotspot) AS hotspot_minutes
+FROM priced_5 GROUP BY ALL"""
+
+HOTSPOT_EPISODES_SQL = SURGE_ROWS + """,
+hot AS (
+  SELECT *, epoch_us(window_start) // 300000000
+            - row_number() OVER (PARTITION BY zone_id ORDER BY window_start) AS run
+  FROM priced_5 WHERE is_hotspot)
+SELECT zone_id, min(window_start) AS episode_start, max(window_end) AS episode_end,
+       count(*) AS windows, max(surge_multiplier) AS peak_multiplier,
+       sum(demand_count)::BIGINT AS demand_count
+FROM hot GROUP BY zone_id, run"""
+
+SURGE_DEDUP_SQL = "WITH " + _DECODE + """,
+firsts AS (
+  SELECT event_ts, event_type, zone_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id
+                                 ORDER BY broker_time, kafka_partition, kafka_offset) AS rn
+    FROM events WHERE request_id IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT event_ts, event_type, zone_id FROM events WHERE request_id IS NULL),
+counts AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS window_start, zone_id,
+         count(*) FILTER (WHERE event_type = 'ride_request') AS demand_count,
+         count(*) FILTER (WHERE event_type = 'driver_available') AS supply_count
+  FROM firsts WHERE event_ts IS NOT NULL GROUP BY ALL),
+priced AS (
+  SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, zone_id, demand_count,
+         supply_count,
+         CASE WHEN demand_count > supply_count
+              THEN least(greatest(demand_count::DOUBLE / greatest(supply_count, 1), 1.0), 5.0)
+              ELSE 1.0 END AS surge_multiplier
+  FROM counts)
+SELECT *, surge_multiplier > 2.0 AS is_hotspot FROM priced"""
+
+# uniform(seed, purpose, key...) = first 8 hex digits of md5('seed|purpose|key...') / 2^32
+_LATE_DRAW = "(('0x' || md5(concat_ws('|', '42', 'late', topic, kafka_partition, kafka_offset))[1:8])::UBIGINT / 4294967296.0)"
+_SHIFT_DRAW = "(('0x' || md5(concat_ws('|', '42', 'shift', topic, kafka_partition, kafka_offset))[1:8])::UBIGINT / 4294967296.0)"
+
+INJECT_LATE_SQL = "WITH " + _DECODE + "," + _TIMED + f""",
+drawn AS (
+  SELECT topic, kafka_partition, kafka_offset, event_ts, {_LATE_DRAW} < 0.10 AS is_late,
+         60000000 + floor({_SHIFT_DRAW} * 240000000)::BIGINT AS shift
+  FROM timed),
+shifted AS (
+  SELECT *, CASE WHEN is_late THEN make_timestamp(epoch_us(event_ts) - shift) ELSE event_ts END
+            AS shifted_ts
+  FROM drawn)
+SELECT topic, kafka_partition, kafka_offset, event_ts, is_late, shifted_ts,
+       strftime(shifted_ts, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(shifted_ts) % 1000000 <> 0
+               THEN '.' || lpad((epoch_us(shifted_ts) % 1000000)::VARCHAR, 6, '0') ELSE '' END
+         AS event_time_text
+FROM shifted"""
