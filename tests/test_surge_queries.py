@@ -23,3 +23,18 @@ CASES = [
 def test_matches_reference_sql(spark, sf, job, sql):
     base = data_dir(sf)
     assert assert_same_rows(job(spark, base), base, sql) > 0
+
+
+def test_backfill_matches_and_rerun_is_idempotent(spark, tmp_path):
+    from zonepulse.sources.results_table import read_results
+    from zonepulse.sources.tables import ride_messages
+
+    base = data_dir("sf0.01")
+    raw = ride_messages(spark, base)
+    table, quarantine = str(tmp_path / "results"), str(tmp_path / "quarantine")
+    S.backfill_surge(raw, table, quarantine)
+    first = read_results(spark, table)
+    assert_same_rows(first, base, R.SURGE_5MIN_SQL)
+    S.backfill_surge(raw, table, quarantine)
+    assert_same_rows(read_results(spark, table), base, R.SURGE_5MIN_SQL)
+    assert spark.read.parquet(quarantine).count() > 0

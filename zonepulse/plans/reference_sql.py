@@ -511,3 +511,89 @@ SELECT topic, kafka_partition, kafka_offset, event_ts, is_late, shifted_ts,
                THEN '.' || lpad((epoch_us(shifted_ts) % 1000000)::VARCHAR, 6, '0') ELSE '' END
          AS event_time_text
 FROM shifted"""
+
+# ---------------------------------------------------------------------------
+# The surge stream under an hourly micro-batch plan: batch n drops an event
+# whose window ends at or before M(n-2) - 5 minutes, M(k) being the largest
+# event time in batches 0..k.
+
+_REPLAY = """
+hours AS (
+  SELECT date_trunc('hour', broker_time) AS batch_hour, count(*) AS input_rows,
+         count(*) FILTER (WHERE event_ts IS NULL) AS rejected_rows, max(event_ts) AS hour_max
+  FROM events GROUP BY 1),
+batches AS (
+  SELECT batch_hour, input_rows, rejected_rows,
+         (row_number() OVER (ORDER BY batch_hour) - 1)::BIGINT AS batch_id,
+         max(hour_max) OVER (ORDER BY batch_hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS max_event_time
+  FROM hours),
+plan AS (
+  SELECT *, lag(max_event_time, 2) OVER (ORDER BY batch_id) - INTERVAL 5 MINUTE AS late_watermark
+  FROM batches),
+tagged AS (
+  SELECT e.topic, e.kafka_partition, e.kafka_offset, e.zone_id, e.event_type, e.event_ts,
+         p.batch_id, p.late_watermark,
+         time_bucket(INTERVAL 5 MINUTE, e.event_ts, TIMESTAMP '1970-01-01') AS window_start,
+         time_bucket(INTERVAL 5 MINUTE, e.event_ts, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE
+           AS window_end
+  FROM events e JOIN plan p ON date_trunc('hour', e.broker_time) = p.batch_hour),
+flagged AS (
+  SELECT *, coalesce(event_ts IS NOT NULL AND late_watermark IS NOT NULL
+                     AND window_end <= late_watermark, false) AS dropped
+  FROM tagged),
+per_batch AS (
+  SELECT batch_id, window_start, window_end, zone_id,
+         count(*) FILTER (WHERE event_type = 'ride_request') AS d,
+         count(*) FILTER (WHERE event_type = 'driver_available') AS s
+  FROM flagged WHERE event_ts IS NOT NULL AND NOT dropped GROUP BY ALL),
+updates AS (
+  SELECT batch_id, window_start, window_end, zone_id,
+         sum(d) OVER k::BIGINT AS demand_count, sum(s) OVER k::BIGINT AS supply_count
+  FROM per_batch
+  WINDOW k AS (PARTITION BY window_start, zone_id ORDER BY batch_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+priced_updates AS (
+  SELECT *, CASE WHEN demand_count > supply_count
+                 THEN least(greatest(demand_count::DOUBLE / greatest(supply_count, 1), 1.0), 5.0)
+                 ELSE 1.0 END AS surge_multiplier
+  FROM updates)"""
+
+STREAM_UPDATES_SQL = "WITH " + _DECODE + "," + _REPLAY + """
+SELECT batch_id, window_start, window_end, zone_id, demand_count, supply_count, surge_multiplier,
+       surge_multiplier > 2.0 AS is_hotspot
+FROM priced_updates"""
+
+STREAM_LATE_DROPS_SQL = "WITH " + _DECODE + "," + _REPLAY + """
+SELECT topic, kafka_partition, kafka_offset, batch_id, zone_id, event_type, event_ts, window_end,
+       late_watermark
+FROM flagged WHERE dropped"""
+
+STREAM_DROPPED_COUNTS_SQL = "WITH " + _DECODE + "," + _REPLAY + """,
+per AS (
+  SELECT batch_id, count(*) FILTER (WHERE dropped) AS dropped_rows,
+         count(DISTINCT (window_start, zone_id)) FILTER (WHERE event_ts IS NOT NULL AND NOT dropped)
+           AS updated_keys
+  FROM flagged GROUP BY batch_id)
+SELECT p.batch_id, p.batch_hour, p.input_rows, p.rejected_rows,
+       coalesce(x.dropped_rows, 0) AS dropped_rows, coalesce(x.updated_keys, 0) AS updated_keys,
+       p.max_event_time, p.late_watermark
+FROM plan p LEFT JOIN per x ON p.batch_id = x.batch_id"""
+
+STREAM_HOTSPOT_ALERTS_SQL = "WITH " + _DECODE + "," + _REPLAY + """
+SELECT window_start, zone_id, batch_id, demand_count, supply_count, surge_multiplier FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start, zone_id ORDER BY batch_id) AS rn
+  FROM priced_updates WHERE surge_multiplier > 2.0) WHERE rn = 1"""
+
+# Read as one micro-batch nothing is late: the final state equals the batch result.
+SURGE_STREAM_JOB_SQL = SURGE_ROWS + """
+SELECT 1::BIGINT AS run_id, 0::BIGINT AS batch_id, window_start, window_end, zone_id,
+       demand_count, supply_count, surge_multiplier, is_hotspot
+FROM priced_5"""
+
+STREAM_CURRENT_BOARD_SQL = SURGE_ROWS + """
+SELECT zone_id, window_start, window_end, demand_count, supply_count, surge_multiplier, is_hotspot
+FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY window_start DESC) AS rn
+      FROM priced_5) WHERE rn = 1"""
+
+SURGE_BACKFILL_SQL = SURGE_5MIN_SQL

@@ -12,6 +12,9 @@ from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import hotspot_label, multiplier_label, surge_tier
 from zonepulse.operators.counting import counted_events, surge_results, window_counts, with_ratio
 from zonepulse.schemas import RECORD_KEY, RESULT_COLUMNS
+from zonepulse.operators.stream_quality import rejects
+from zonepulse.session import job_dir
+from zonepulse.sources.results_table import read_results, write_results_by_day
 from zonepulse.sources.tables import ride_messages
 
 DAILY_PRICING = replace(DEFAULT_PRICING, window="1 day")
@@ -80,11 +83,30 @@ def surge_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def backfill_surge(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Recompute 5-minute surge results for the whole history and store them by day.
+
+    A batch run with no watermark, so late events count.  Records without a
+    readable event time are written to the quarantine table.  Rerunning
+    replaces the days it covers.
+    """
+    write_results_by_day(surge_results(raw).select(*RESULT_COLUMNS), table_path)
+    rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+
+
+def surge_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill the surge results table from the landed stream and read it back."""
+    root = job_dir(spark, "surge-backfill")
+    backfill_surge(ride_messages(spark, base_dir), f"{root}/surge_results", f"{root}/quarantine")
+    return read_results(spark, f"{root}/surge_results")
+
+
 __all__ = [
     "decoded_messages",
     "demand_supply_counts",
     "demand_supply_ratio",
     "surge_5min",
+    "surge_backfill",
     "surge_daily",
     "surge_labels",
     "surge_tiers",
