@@ -53,6 +53,7 @@ def decode_events(
     fields=EVENT_FIELDS,
     keep=RECORD_KEY,
     with_ts: bool = True,
+    guard_filters: bool = True,
 ) -> DataFrame:
     """Decode the ``value`` payload of raw records into typed event fields.
 
@@ -63,18 +64,30 @@ def decode_events(
 
     Only ``fields`` (plus ``event_time`` when needed) are parsed, so jobs that
     use a few members do not pay for the rest.  ``keep`` names raw columns to
-    carry along.
+    carry along.  ``guard_filters=False`` gives a plain projection that
+    stays in one generated code stage; use it only when no row filter on the
+    decoded fields follows (such as a straight aggregation).
     """
     wanted = list(fields)
     parse = set(wanted) | ({"event_time"} if with_ts else set())
-    parsed = F.from_json(payload_text(F.col("value")), event_schema(parse))
-    staged = raw.select(*[F.col(c) for c in keep], parsed.alias("_event"))
+    schema = event_schema(parse)
+    parsed = F.from_json(payload_text(F.col("value")), schema)
+    # With guard_filters the parsed members come out of a generator (one row
+    # per record), which filters cannot be pushed beneath: a filter on a
+    # decoded field would otherwise be rewritten to re-parse the payload once
+    # per reference.
+    if not schema.fields:
+        staged, prefix = raw.select(*[F.col(c) for c in keep]), ""
+    elif guard_filters:
+        staged, prefix = raw.select(*[F.col(c) for c in keep], F.inline(F.array(parsed))), ""
+    else:
+        staged, prefix = raw.select(*[F.col(c) for c in keep], parsed.alias("_event")), "_event."
     cols = [F.col(c) for c in keep]
     for name in wanted:
-        c = F.col(f"_event.{name}")
+        c = F.col(f"{prefix}{name}")
         cols.append((_finite(c) if name in _DOUBLE_FIELDS else c).alias(name))
     if with_ts:
-        cols.append(parse_event_time(F.col("_event.event_time")).alias("event_ts"))
+        cols.append(parse_event_time(F.col(f"{prefix}event_time")).alias("event_ts"))
     return staged.select(*cols)
 
 

@@ -56,7 +56,7 @@ def counted_events(raw: DataFrame, keep=()) -> DataFrame:
     filter here would be pushed under the JSON decode by the optimizer and
     parse every payload twice.
     """
-    return decode_events(raw, fields=PRICING_FIELDS, keep=keep)
+    return decode_events(raw, fields=PRICING_FIELDS, keep=keep, guard_filters=False)
 
 
 def window_counts(

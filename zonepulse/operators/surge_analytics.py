@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from zonepulse.config import DEFAULT_GRID, DEFAULT_PRICING, GridConfig, PricingC
 from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import demand_ratio, surge_tier
 from zonepulse.functions.timeutil import utc_day
-from zonepulse.functions.zones import grid_col, grid_row
+from zonepulse.functions.zones import grid_col, grid_row, zone_code
 from zonepulse.operators.counting import counted_events, duration_micros, price, window_counts
 
 
@@ -94,51 +93,50 @@ def hotspot_episodes(rows: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> D
     ).drop("_run")
 
 
-_CLUSTER_SCHEMA = "window_start timestamp, zone_id string, cluster_id string, cluster_size int"
-
-
-def _components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Edge-connected components of one window's hotspot cells (at most rows x cols)."""
-    cells = {(int(r), int(c)): z for r, c, z in zip(pdf["r"], pdf["c"], pdf["zone_id"])}
-    label: dict[tuple[int, int], tuple[int, int]] = {}
-    for start in cells:
-        if start in label:
-            continue
-        stack, members = [start], []
-        label[start] = start
-        while stack:
-            r, c = stack.pop()
-            members.append((r, c))
-            for nb in ((r + 1, c), (r - 1, c), (r, c + 1), (r, c - 1)):
-                if nb in cells and nb not in label:
-                    label[nb] = start
-                    stack.append(nb)
-        cid = min(cells[m] for m in members)
-        for m in members:
-            label[m] = (cid, len(members))
-    out = pd.DataFrame(
-        {
-            "window_start": pdf["window_start"].values,
-            "zone_id": pdf["zone_id"].values,
-            "cluster_id": [label[(int(r), int(c))][0] for r, c in zip(pdf["r"], pdf["c"])],
-            "cluster_size": [label[(int(r), int(c))][1] for r, c in zip(pdf["r"], pdf["c"])],
-        }
-    )
-    out["cluster_size"] = out["cluster_size"].astype("int32")
-    return out
+def _cell_mask(cells) -> int:
+    return sum(1 << i for i in cells)
 
 
 def hotspot_clusters(rows: DataFrame, grid: GridConfig = DEFAULT_GRID) -> DataFrame:
     """Hotspot zones of each window grouped into clusters of edge-adjacent grid cells.
 
-    Each window holds at most one row per grid cell, so the per-window groups
-    handed to pandas are bounded by the grid size, however large the stream.
+    Each window's hotspot cells form a bit mask (bit r * cols + c), built by
+    a ``bit_or`` over the window's rows; a window holds at most one row per
+    cell, so that partition is bounded by the grid size.  Each row then floods
+    its own bit through the mask with shifts (up, down, left, right) inside a
+    higher-order ``aggregate``: after rows x cols steps the bits reached are
+    its cluster.  The cluster id is the zone of the lowest bit, which is the
+    smallest code in binary order.  Everything stays in the JVM.
     """
+    cells = grid.rows * grid.cols
+    if cells > 62 or grid.cols > 9:
+        raise ValueError("the bit-mask clustering needs at most 62 cells and 9 columns")
+    full = F.lit(_cell_mask(range(cells)))
+    not_first = F.lit(_cell_mask(i for i in range(cells) if i % grid.cols != 0))
+    not_last = F.lit(_cell_mask(i for i in range(cells) if i % grid.cols != grid.cols - 1))
     z = F.col("zone_id")
     on = rows.where(
         F.col("is_hotspot") & (grid_row(z) < grid.rows) & (grid_col(z) < grid.cols)
-    ).select("window_start", "zone_id", grid_row(z).alias("r"), grid_col(z).alias("c"))
-    return on.groupBy("window_start").applyInPandas(_components, _CLUSTER_SCHEMA)
+    ).select("window_start", "zone_id", (grid_row(z) * grid.cols + grid_col(z)).alias("cell"))
+    bit = F.expr("shiftleft(CAST(1 AS BIGINT), cell)")
+    masked = on.withColumn("mask", F.bit_or(bit).over(Window.partitionBy("window_start")))
+
+    def grow(acc, _):
+        up = F.shiftright(acc, grid.cols)
+        down = F.shiftleft(acc, grid.cols).bitwiseAND(full)
+        left = F.shiftright(acc.bitwiseAND(not_first), 1)
+        right = F.shiftleft(acc.bitwiseAND(not_last), 1)
+        return acc.bitwiseOR(up).bitwiseOR(down).bitwiseOR(left).bitwiseOR(right).bitwiseAND(F.col("mask"))
+
+    cluster = F.aggregate(F.sequence(F.lit(1), F.lit(cells)), bit, grow)
+    flooded = masked.withColumn("_cluster", cluster)
+    lowest = F.bit_count(flooded["_cluster"].bitwiseAND(-flooded["_cluster"]) - 1)
+    return flooded.select(
+        "window_start",
+        "zone_id",
+        zone_code((lowest / grid.cols).cast("int"), (lowest % grid.cols).cast("int")).alias("cluster_id"),
+        F.bit_count("_cluster").cast("int").alias("cluster_size"),
+    )
 
 
 def dedup_surge(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
