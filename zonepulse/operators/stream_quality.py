@@ -186,12 +186,15 @@ def lifecycle_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def active_riders(raw: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def active_riders(raw: DataFrame, exact: bool = True, lg_k: int = 14) -> DataFrame:
     """Distinct requesting riders and available drivers per (UTC day, zone).
 
     The exact form lets Spark rewrite the two distinct counts into a
     two-phase aggregate (deduplicate (group, id) pairs, then count).  The
-    approximate form keeps one HyperLogLog++ sketch per group instead.
+    approximate form keeps one mergeable HLL sketch per group instead
+    (2^lg_k buckets, about 0.8% standard error at 14).  The sketch keeps a
+    list of hashed ids while a group is small, so small groups are counted
+    exactly rather than with a birthday-collision error.
     """
     ev = decode_events(raw, fields=("zone_id", "event_type", "rider_id", "driver_id"), keep=())
     rider = F.when(F.col("event_type") == "ride_request", F.col("rider_id"))
@@ -203,7 +206,7 @@ def active_riders(raw: DataFrame, exact: bool = True, rsd: float = 0.01) -> Data
         aggs = [F.count_distinct("r").alias("riders"), F.count_distinct("d").alias("drivers")]
     else:
         aggs = [
-            F.approx_count_distinct("r", rsd).alias("riders"),
-            F.approx_count_distinct("d", rsd).alias("drivers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("r", lg_k)).alias("riders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("d", lg_k)).alias("drivers"),
         ]
     return timed.groupBy("day", "zone_id").agg(*aggs)
