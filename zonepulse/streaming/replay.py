@@ -19,7 +19,7 @@ rows per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.config import DEFAULT_PRICING, PricingConfig
@@ -33,13 +33,36 @@ from zonepulse.schemas import RECORD_KEY
 MAX_BROADCAST_BATCHES = 100_000
 
 
-def hourly_batches(events: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
+def hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
+    """Records aggregated per (broker hour, window, zone): one decode pass, combined map-side.
+
+    ``records`` counts every record, ``timed`` those with an event time (the
+    others fall in a null-window group), ``d`` and ``s`` the demand and supply
+    events and ``max_ts`` the latest event time.  Every later step of the
+    replay works on these groups, whose number is bounded by hours x windows x
+    zones, not by the number of events.
+    """
+    events = decode_events(raw, fields=PRICING_FIELDS, keep=("broker_time",), guard_filters=False)
+    start = window_start_micros(F.col("event_ts"), cfg.window)
+    return events.groupBy(
+        hour_start(F.col("broker_time")).alias("batch_hour"), start.alias("_start"), "zone_id"
+    ).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("event_ts").alias("timed"),
+        F.count_if(F.col("event_type") == F.lit(cfg.demand_type)).alias("d"),
+        F.count_if(F.col("event_type") == F.lit(cfg.supply_type)).alias("s"),
+        F.max("event_ts").alias("max_ts"),
+    )
+
+
+def hourly_batches(groups: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """One row per micro-batch: id, hour, input and reject counts, M(n) and the late watermark."""
-    per_hour = events.groupBy(hour_start(F.col("broker_time")).alias("batch_hour")).agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("event_ts").isNull()).alias("rejected_rows"),
-        F.max("event_ts").alias("_hour_max"),
+    per_hour = groups.groupBy("batch_hour").agg(
+        F.sum("records").alias("input_rows"),
+        F.sum(F.col("records") - F.col("timed")).alias("rejected_rows"),
+        F.max("max_ts").alias("_hour_max"),
     )
+    # One row per hour of the stream: ordering it in one task is bounded by the time span.
     order = Window.orderBy("batch_hour")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = per_hour.select(
@@ -55,75 +78,78 @@ def hourly_batches(events: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> D
     )
 
 
-def _attach(events: DataFrame, batches: DataFrame) -> DataFrame:
-    small = batches.select("batch_hour", "batch_id", "late_watermark")
+def _attach(df: DataFrame, batches: DataFrame, hour: Column) -> DataFrame:
+    """Join each row to its micro-batch; the batch table is broadcast after a size check."""
+    small = batches.select(F.col("batch_hour").alias("_bh"), "batch_id", "late_watermark")
     if batches.count() <= MAX_BROADCAST_BATCHES:
         small = F.broadcast(small)
-    return events.join(small, hour_start(F.col("broker_time")) == F.col("batch_hour"))
+    return df.join(small, hour == F.col("_bh")).drop("_bh")
 
 
-def replay(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> tuple[DataFrame, DataFrame]:
-    """(events tagged with batch_id, window_end, dropped; per-batch table)."""
-    events = decode_events(raw, fields=PRICING_FIELDS, keep=RECORD_KEY + ("broker_time",))
-    batches = hourly_batches(events, cfg)
+def _late(window_end: Column) -> Column:
+    return F.coalesce(
+        F.col("late_watermark").isNotNull() & (window_end <= F.col("late_watermark")), F.lit(False)
+    )
+
+
+def replay_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> tuple[DataFrame, DataFrame]:
+    """(timed hour groups tagged with batch_id, window bounds and ``dropped``; per-batch table)."""
+    groups = hour_groups(raw, cfg)
+    batches = hourly_batches(groups, cfg)
     size = duration_micros(cfg.window)
-    start = window_start_micros(F.col("event_ts"), cfg.window)
-    tagged = _attach(events, batches).select(
-        *RECORD_KEY,
+    timed = groups.where(F.col("timed") > 0)
+    tagged = _attach(timed, batches, F.col("batch_hour")).select(
         "batch_id",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size)).alias("window_end"),
         "zone_id",
-        "event_type",
-        "event_ts",
-        F.timestamp_micros(start).alias("window_start"),
-        F.timestamp_micros(start + F.lit(size)).alias("window_end"),
+        "timed",
+        "d",
+        "s",
         "late_watermark",
     )
-    dropped = (
-        F.col("event_ts").isNotNull()
-        & F.col("late_watermark").isNotNull()
-        & (F.col("window_end") <= F.col("late_watermark"))
-    )
-    return tagged.withColumn("dropped", F.coalesce(dropped, F.lit(False))), batches
+    return tagged.withColumn("dropped", _late(F.col("window_end"))), batches
 
 
 def stream_updates(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """The update rows each micro-batch emits: running totals of the keys it touched."""
-    tagged, _ = replay(raw, cfg)
-    kept = tagged.where(F.col("event_ts").isNotNull() & ~F.col("dropped"))
-    per_batch = kept.groupBy("batch_id", "window_start", "window_end", "zone_id").agg(
-        F.count_if(F.col("event_type") == F.lit(cfg.demand_type)).alias("_d"),
-        F.count_if(F.col("event_type") == F.lit(cfg.supply_type)).alias("_s"),
-    )
+    tagged, _ = replay_groups(raw, cfg)
+    kept = tagged.where(~F.col("dropped"))
     running = Window.partitionBy("window_start", "zone_id").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    totals = per_batch.select(
+    totals = kept.select(
         "batch_id",
         "window_start",
         "window_end",
         "zone_id",
-        F.sum("_d").over(running).alias("demand_count"),
-        F.sum("_s").over(running).alias("supply_count"),
+        F.sum("d").over(running).alias("demand_count"),
+        F.sum("s").over(running).alias("supply_count"),
     )
     return price(totals, cfg)
 
 
 def late_drops(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Every event dropped as too late, with the watermark that dropped it."""
-    tagged, _ = replay(raw, cfg)
-    return tagged.where(F.col("dropped")).select(
+    batches = hourly_batches(hour_groups(raw, cfg), cfg)
+    events = decode_events(raw, fields=PRICING_FIELDS, keep=RECORD_KEY + ("broker_time",))
+    size = duration_micros(cfg.window)
+    start = window_start_micros(F.col("event_ts"), cfg.window)
+    timed = events.where(F.col("event_ts").isNotNull()).withColumn(
+        "window_end", F.timestamp_micros(start + F.lit(size))
+    )
+    tagged = _attach(timed, batches, hour_start(F.col("broker_time")))
+    return tagged.where(_late(F.col("window_end"))).select(
         *RECORD_KEY, "batch_id", "zone_id", "event_type", "event_ts", "window_end", "late_watermark"
     )
 
 
 def batch_progress(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Per micro-batch: input, rejected and dropped rows, updated keys and watermarks."""
-    tagged, batches = replay(raw, cfg)
+    tagged, batches = replay_groups(raw, cfg)
     per_batch = tagged.groupBy("batch_id").agg(
-        F.count_if("dropped").alias("dropped_rows"),
-        F.count_distinct(
-            F.when(F.col("event_ts").isNotNull() & ~F.col("dropped"), F.struct("window_start", "zone_id"))
-        ).alias("updated_keys"),
+        F.sum(F.when(F.col("dropped"), F.col("timed")).otherwise(0)).alias("dropped_rows"),
+        F.count_if(~F.col("dropped")).alias("updated_keys"),
     )
     out = batches.join(per_batch, "batch_id", "left")
     return out.select(
@@ -131,8 +157,8 @@ def batch_progress(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> Data
         "batch_hour",
         "input_rows",
         "rejected_rows",
-        F.coalesce("dropped_rows", F.lit(0)).alias("dropped_rows"),
-        F.coalesce("updated_keys", F.lit(0)).alias("updated_keys"),
+        F.coalesce("dropped_rows", F.lit(0)).cast("long").alias("dropped_rows"),
+        F.coalesce("updated_keys", F.lit(0)).cast("long").alias("updated_keys"),
         "max_event_time",
         "late_watermark",
     )
