@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB runs of reference SQL and result comparison."""
+"""Helpers shared by the tests: DuckDB runs of expected-result SQL and result comparison."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def data_dir(sf: str) -> str:
 
 
 def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the landed tables of ``base_dir``."""
+    """Run expected-result SQL over the landed tables of ``base_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
@@ -49,7 +49,7 @@ def normalise(rows) -> Counter:
 
 
 def assert_same_rows(spark_df, base_dir: str, sql: str) -> int:
-    """Assert the Spark result equals the reference SQL's rows (as multisets)."""
+    """Assert the Spark result equals the expected-result SQL's rows (as multisets)."""
     cols, expected = duck_rows(base_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = normalise(spark_df.collect())

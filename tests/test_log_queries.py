@@ -1,10 +1,10 @@
-"""Update-log jobs against their reference SQL."""
+"""Update-log jobs against their expected-result SQL."""
 
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir
 from zonepulse.plans import log_queries as Q
-from zonepulse.plans import reference_sql as R
+from zonepulse.plans import expected_sql as R
 
 CASES = [
     (Q.log_read, R.LOG_READ_SQL),
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_expected_sql(spark, sf, job, sql):
     base = data_dir(sf)
     n = assert_same_rows(job(spark, base), base, sql)
     assert n > 0 or job in (Q.log_truncate, Q.log_retention)

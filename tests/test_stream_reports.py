@@ -1,10 +1,10 @@
-"""Stream reports against reference SQL, brute force and their stated bounds."""
+"""Stream reports against expected-result SQL, brute force and their stated bounds."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir, duck_rows
-from zonepulse.plans import reference_sql as R
+from zonepulse.plans import expected_sql as R
 from zonepulse.plans import stream_reports as S
 from zonepulse.plans import surge
 
@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_expected_sql(spark, sf, job, sql):
     base = data_dir(sf)
     assert assert_same_rows(job(spark, base), base, sql) > 0

@@ -1,9 +1,9 @@
-"""Surge jobs against their reference SQL over the landed tables."""
+"""Surge jobs against their expected-result SQL over the landed tables."""
 
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir
-from zonepulse.plans import reference_sql as R
+from zonepulse.plans import expected_sql as R
 from zonepulse.plans import surge as S
 
 CASES = [
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_expected_sql(spark, sf, job, sql):
     base = data_dir(sf)
     assert assert_same_rows(job(spark, base), base, sql) > 0
 

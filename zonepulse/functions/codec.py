@@ -75,7 +75,7 @@ def decode_events(
     # With guard_filters the parsed members come out of a generator (one row
     # per record), which filters cannot be pushed beneath: a filter on a
     # decoded field would otherwise be rewritten to re-parse the payload once
-    # per reference.
+    # per referenced field.
     if not schema.fields:
         staged, prefix = raw.select(*[F.col(c) for c in keep]), ""
     elif guard_filters:

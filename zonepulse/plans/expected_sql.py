@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several jobs return.
+"""Expected-result SQL (DuckDB dialect) that states what several jobs return.
 
 Each constant is one query over the landed tables registered as views under
 their own names (ride_messages, surge_log, legacy_log_lines).  The test

@@ -216,6 +216,6 @@ def log_retention(
     table partitioned by run and batch), then expired in place.
     """
     path = job_dir(spark, "log-retention")
-    _log(spark, base_dir).repartition("run_id", "batch_id").write.partitionBy("run_id", "batch_id").parquet(path)
+    log_store.by_batch(_log(spark, base_dir)).write.partitionBy("run_id", "batch_id").parquet(path)
     log_store.expire_log(spark, path, as_of, days)
     return log_store.read_log(spark, path)
