@@ -97,6 +97,17 @@ def test_dirty_payloads_decode_and_rejects(spark):
         assert reasons.get(i) == reason, name
     assert decoded[14].pickup_lat is None and decoded[14].zone_id == "ZONE-A1"
     assert decoded[1].request_id is None  # an array is not an event object
+    assert decoded[8].event_time is None  # a number is not event-time text
+
+
+def test_mistyped_members_read_as_null(spark):
+    values = [
+        _event(zone_id=5, rider_id={"id": 1}, event_type=True).encode(),
+        _event(zone_id="5", rider_id="{not json", event_type="null").encode(),
+    ]
+    rows = sorted(decode_events(_raw(spark, values)).collect(), key=lambda r: r.kafka_offset)
+    assert (rows[0].zone_id, rows[0].rider_id, rows[0].event_type) == (None, None, None)
+    assert (rows[1].zone_id, rows[1].rider_id, rows[1].event_type) == ("5", "{not json", "null")
 
 
 def test_dirty_groups_and_counts(spark):

@@ -42,6 +42,19 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_EVENT_TIME), zoned.try_cast("timestamp"))
 
 
+# Spark's JSON reader renders a number, boolean, object or array found where
+# text is expected as its JSON text.  Text of that shape is re-read through a
+# variant parse of the payload, which knows the member's JSON type; ordinary
+# text never takes that branch, so the extra parse costs nothing on clean data.
+_JSON_RENDERING = r"^(-?[0-9]|true$|false$|null$|\{|\[)"
+
+
+def _text_member(parsed: Column, name: str, text: Column) -> Column:
+    member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    exact = F.when(F.schema_of_variant(member) == F.lit("STRING"), member.cast("string"))
+    return F.when(parsed.rlike(_JSON_RENDERING), exact).otherwise(parsed)
+
+
 def _finite(x: Column) -> Column:
     # JSON has no NaN or infinity; the parser only yields them from quoted
     # strings such as "NaN", which are text, not numbers.
@@ -76,16 +89,19 @@ def decode_events(
     # per record), which filters cannot be pushed beneath: a filter on a
     # decoded field would otherwise be rewritten to re-parse the payload once
     # per referenced field.
+    carry = [F.col(c) for c in dict.fromkeys(tuple(keep) + ("value",))]
     if not schema.fields:
-        staged, prefix = raw.select(*[F.col(c) for c in keep]), ""
+        staged, prefix = raw.select(*carry), ""
     elif guard_filters:
-        staged, prefix = raw.select(*[F.col(c) for c in keep], F.inline(F.array(parsed))), ""
+        staged, prefix = raw.select(*carry, F.inline(F.array(parsed))), ""
     else:
-        staged, prefix = raw.select(*[F.col(c) for c in keep], parsed.alias("_event")), "_event."
+        staged, prefix = raw.select(*carry, parsed.alias("_event")), "_event."
+    text = payload_text(F.col("value"))
     cols = [F.col(c) for c in keep]
     for name in wanted:
         c = F.col(f"{prefix}{name}")
-        cols.append((_finite(c) if name in _DOUBLE_FIELDS else c).alias(name))
+        c = _finite(c) if name in _DOUBLE_FIELDS else _text_member(c, name, text)
+        cols.append(c.alias(name))
     if with_ts:
         cols.append(parse_event_time(F.col(f"{prefix}event_time")).alias("event_ts"))
     return staged.select(*cols)

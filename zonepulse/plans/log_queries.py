@@ -168,6 +168,13 @@ def legacy_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_legacy_lines(legacy_log_lines(spark, base_dir))
 
 
+def log_legacy_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the old log lines into result rows, quarantining lines with no readable object."""
+    lines = legacy_log_lines(spark, base_dir)
+    legacy_rejects(lines).write.mode("overwrite").parquet(job_dir(spark, "legacy-quarantine"))
+    return parse_legacy_lines(lines)
+
+
 def legacy_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy lines that hold text but no readable result object."""
     return legacy_rejects(legacy_log_lines(spark, base_dir))
