@@ -597,3 +597,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY window_start DE
       FROM priced_5) WHERE rn = 1"""
 
 SURGE_BACKFILL_SQL = SURGE_5MIN_SQL
+
+LEGACY_QUARANTINE_SQL = r"""WITH
+legacy_text AS (
+  SELECT object_name, line_no, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t0
+  FROM legacy_log_lines),
+legacy_clean AS (
+  SELECT object_name, line_no, line,
+         CASE WHEN starts_with(t0, '[]') THEN regexp_replace(t0[3:], '^\s+|\s+$', '', 'g')
+              ELSE t0 END AS t
+  FROM legacy_text)
+SELECT object_name, line_no, line FROM legacy_clean
+WHERE length(t) > 0
+  AND NOT coalesce(try(json_valid(t)) AND (json_type(t) = 'OBJECT'
+                   OR (json_type(t) = 'ARRAY' AND json_array_length(t) > 0)), false)"""
