@@ -66,7 +66,6 @@ def decode_events(
     fields=EVENT_FIELDS,
     keep=RECORD_KEY,
     with_ts: bool = True,
-    guard_filters: bool = True,
 ) -> DataFrame:
     """Decode the ``value`` payload of raw records into typed event fields.
 
@@ -77,33 +76,31 @@ def decode_events(
 
     Only ``fields`` (plus ``event_time`` when needed) are parsed, so jobs that
     use a few members do not pay for the rest.  ``keep`` names raw columns to
-    carry along.  ``guard_filters=False`` gives a plain projection that
-    stays in one generated code stage; use it only when no row filter on the
-    decoded fields follows (such as a straight aggregation).
+    carry along.
+
+    The parsed members come out of a generator (one row per record).  The
+    optimizer cannot push a filter beneath a generator, so a later filter on
+    a decoded field, or on a grouping key built from one, stays above the
+    parse; pushed into a plain projection it would re-parse the payload once
+    per referenced field.
     """
     wanted = list(fields)
     parse = set(wanted) | ({"event_time"} if with_ts else set())
     schema = event_schema(parse)
     parsed = F.from_json(payload_text(F.col("value")), schema)
-    # With guard_filters the parsed members come out of a generator (one row
-    # per record), which filters cannot be pushed beneath: a filter on a
-    # decoded field would otherwise be rewritten to re-parse the payload once
-    # per referenced field.
     carry = [F.col(c) for c in dict.fromkeys(tuple(keep) + ("value",))]
-    if not schema.fields:
-        staged, prefix = raw.select(*carry), ""
-    elif guard_filters:
-        staged, prefix = raw.select(*carry, F.inline(F.array(parsed))), ""
+    if schema.fields:
+        staged = raw.select(*carry, F.inline(F.array(parsed)))
     else:
-        staged, prefix = raw.select(*carry, parsed.alias("_event")), "_event."
+        staged = raw.select(*carry)
     text = payload_text(F.col("value"))
     cols = [F.col(c) for c in keep]
     for name in wanted:
-        c = F.col(f"{prefix}{name}")
+        c = F.col(name)
         c = _finite(c) if name in _DOUBLE_FIELDS else _text_member(c, name, text)
         cols.append(c.alias(name))
     if with_ts:
-        cols.append(parse_event_time(F.col(f"{prefix}event_time")).alias("event_ts"))
+        cols.append(parse_event_time(F.col("event_time")).alias("event_ts"))
     return staged.select(*cols)
 
 

@@ -52,11 +52,10 @@ def counted_events(raw: DataFrame, keep=()) -> DataFrame:
     """Decoded events as pricing sees them: zone, type and event time.
 
     Rows whose event time cannot be read stay in (with a null ``event_ts``);
-    :func:`window_counts` leaves them out after its map-side combine.  A
-    filter here would be pushed under the JSON decode by the optimizer and
-    parse every payload twice.
+    :func:`window_counts` leaves them out after its map-side combine, so the
+    counting path needs no row filter at all.
     """
-    return decode_events(raw, fields=PRICING_FIELDS, keep=keep, guard_filters=False)
+    return decode_events(raw, fields=PRICING_FIELDS, keep=keep)
 
 
 def window_counts(

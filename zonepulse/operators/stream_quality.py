@@ -64,7 +64,7 @@ def duplicate_payloads(raw: DataFrame) -> DataFrame:
     bytes instead of the payload.
     """
     decoded = decode_events(
-        raw, fields=("request_id", "zone_id"), keep=("broker_time", "value"), with_ts=False, guard_filters=False
+        raw, fields=("request_id", "zone_id"), keep=("broker_time", "value"), with_ts=False
     )
     keyed = decoded.select(
         utc_day(F.col("broker_time")).alias("arrival_day"),
@@ -91,7 +91,7 @@ def duplicate_payloads(raw: DataFrame) -> DataFrame:
 
 def event_type_mix(raw: DataFrame) -> DataFrame:
     """Records per (zone, exact event type) and their share of the zone's records."""
-    decoded = decode_events(raw, fields=("zone_id", "event_type"), keep=(), with_ts=False, guard_filters=False)
+    decoded = decode_events(raw, fields=("zone_id", "event_type"), keep=(), with_ts=False)
     counts = decoded.groupBy("zone_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
     # One row per (zone, type) pair: the window runs over the small aggregate.
     zone_total = F.sum("events").over(Window.partitionBy("zone_id"))
@@ -100,7 +100,7 @@ def event_type_mix(raw: DataFrame) -> DataFrame:
 
 def zone_codes(raw: DataFrame, grid: GridConfig = DEFAULT_GRID) -> DataFrame:
     """Each distinct zone text with its record count, grid cell and on-grid flag."""
-    decoded = decode_events(raw, fields=("zone_id",), keep=(), with_ts=False, guard_filters=False)
+    decoded = decode_events(raw, fields=("zone_id",), keep=(), with_ts=False)
     counts = decoded.groupBy("zone_id").agg(F.count(F.lit(1)).alias("events"))
     z = F.col("zone_id")
     return counts.select(

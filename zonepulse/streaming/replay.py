@@ -42,7 +42,7 @@ def hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFra
     replay works on these groups, whose number is bounded by hours x windows x
     zones, not by the number of events.
     """
-    events = decode_events(raw, fields=PRICING_FIELDS, keep=("broker_time",), guard_filters=False)
+    events = decode_events(raw, fields=PRICING_FIELDS, keep=("broker_time",))
     start = window_start_micros(F.col("event_ts"), cfg.window)
     return events.groupBy(
         hour_start(F.col("broker_time")).alias("batch_hour"), start.alias("_start"), "zone_id"
