@@ -23,6 +23,7 @@ CASES = [
     (Q.hotspot_transitions, R.HOTSPOT_TRANSITIONS_SQL),
     (Q.log_hourly_rollup, R.LOG_HOURLY_ROLLUP_SQL),
     (Q.log_revision_counts, R.LOG_REVISION_COUNTS_SQL),
+    (Q.log_daily_summary, R.LOG_DAILY_SUMMARY_SQL),
     (Q.log_replayed_batches, R.LOG_REPLAYED_BATCHES_SQL),
     (Q.log_retention, R.LOG_RETENTION_SQL),
     (Q.log_truncate, R.LOG_TRUNCATE_SQL),

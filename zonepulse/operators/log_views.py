@@ -193,6 +193,19 @@ def hourly_rollup(log: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataF
     )
 
 
+def daily_summary(log: DataFrame) -> DataFrame:
+    """Per (UTC day of window start, zone) from final revisions: windows, totals, hotspots, peak."""
+    compacted = compact_log(log)
+    return compacted.groupBy(utc_day(F.col("window_start")).alias("day"), "zone_id").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("demand_count").alias("demand_count"),
+        F.sum("supply_count").alias("supply_count"),
+        F.count_if("is_hotspot").alias("hotspot_windows"),
+        F.max("surge_multiplier").alias("max_multiplier"),
+        F.max("window_start").alias("last_window"),
+    )
+
+
 def revision_counts(log: DataFrame) -> DataFrame:
     """Per (run, window, zone): revisions, batch range, final counts and whether counts went down.
 

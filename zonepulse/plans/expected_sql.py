@@ -611,3 +611,10 @@ SELECT object_name, line_no, line FROM legacy_clean
 WHERE length(t) > 0
   AND NOT coalesce(try(json_valid(t)) AND (json_type(t) = 'OBJECT'
                    OR (json_type(t) = 'ARRAY' AND json_array_length(t) > 0)), false)"""
+
+LOG_DAILY_SUMMARY_SQL = f"""WITH {_LOG}, {_COMPACTED}
+SELECT window_start::DATE AS day, zone_id, count(*) AS windows,
+       sum(demand_count)::BIGINT AS demand_count, sum(supply_count)::BIGINT AS supply_count,
+       count(*) FILTER (WHERE is_hotspot) AS hotspot_windows, max(surge_multiplier) AS max_multiplier,
+       max(window_start) AS last_window
+FROM compacted GROUP BY ALL"""

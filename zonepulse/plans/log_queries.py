@@ -143,6 +143,11 @@ def log_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def log_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily demand, supply, hotspot windows and peak surge per zone from final revisions."""
+    return V.daily_summary(_log(spark, base_dir))
+
+
 def log_revision_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revisions per run, window and zone, and whether counts ever went down."""
     return V.revision_counts(_log(spark, base_dir))
