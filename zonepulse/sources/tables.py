@@ -13,9 +13,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON payloads is CPU-bound.  A large table already has many
+    more splits than cores and is left alone (no shuffle); a small one whose
+    files give a few row groups would otherwise decode on a few cores only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def ride_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records of the ride event topic."""
-    return read_table(spark, base_dir, "ride_messages")
+    return spread(read_table(spark, base_dir, "ride_messages"))
 
 
 def surge_log(spark: SparkSession, base_dir: str) -> DataFrame:
