@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from zonepulse.functions.codec import decode_events
@@ -235,3 +238,17 @@ def test_retention_is_idempotent(spark, tmp_path, view_log):
     log_store.expire_log(spark, path, as_of)
     assert sorted(log_store.read_log(spark, path).collect()) == once
     assert {r.batch_id for r in once} == {1}
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 10_000)), min_size=1, max_size=200))
+def test_pricing_laws(spark, pairs):
+    df = spark.createDataFrame(pairs, "d long, s long")
+    m = surge_multiplier(F.col("d"), F.col("s"))
+    rows = df.select("d", "s", m.alias("m"), hot(m).alias("h"), multiplier_label(m).alias("l")).collect()
+    for r in rows:
+        assert 1.0 <= r.m <= 5.0
+        assert r.h == (r.d > 2 * max(r.s, 1))
+        # Half up on the exact binary value of the double.
+        assert r.l == "x" + str(Decimal(r.m).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))

@@ -20,6 +20,7 @@ CASES = [
     (S.zone_hour_profile, R.ZONE_HOUR_PROFILE_SQL),
     (S.tier_minutes, R.TIER_MINUTES_SQL),
     (S.hotspot_episodes, R.HOTSPOT_EPISODES_SQL),
+    (S.hotspot_clusters, R.HOTSPOT_CLUSTERS_SQL),
     (S.surge_dedup, R.SURGE_DEDUP_SQL),
     (S.inject_late, R.INJECT_LATE_SQL),
 ]

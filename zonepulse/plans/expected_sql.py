@@ -618,3 +618,20 @@ SELECT window_start::DATE AS day, zone_id, count(*) AS windows,
        count(*) FILTER (WHERE is_hotspot) AS hotspot_windows, max(surge_multiplier) AS max_multiplier,
        max(window_start) AS last_window
 FROM compacted GROUP BY ALL"""
+
+# Connected groups of edge-adjacent hotspot cells per window, by recursive reachability.
+HOTSPOT_CLUSTERS_SQL = "WITH RECURSIVE " + _DECODE + "," + _windowed(5) + "," + _priced(5) + """,
+hot AS (
+  SELECT window_start, zone_id, ascii(zone_id[6]) - 65 AS r, zone_id[7]::INTEGER - 1 AS c
+  FROM priced_5
+  WHERE is_hotspot AND regexp_full_match(zone_id, 'ZONE-[A-Z][1-9]')
+    AND ascii(zone_id[6]) - 65 < 5 AND zone_id[7]::INTEGER - 1 < 5),
+reach AS (
+  SELECT window_start, zone_id AS src, zone_id, r, c FROM hot
+  UNION
+  SELECT h.window_start, reach.src, h.zone_id, h.r, h.c
+  FROM reach JOIN hot h
+    ON h.window_start = reach.window_start AND abs(h.r - reach.r) + abs(h.c - reach.c) = 1)
+SELECT window_start, src AS zone_id, min(zone_id) AS cluster_id,
+       count(DISTINCT zone_id)::INTEGER AS cluster_size
+FROM reach GROUP BY window_start, src"""
