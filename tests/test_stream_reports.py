@@ -8,6 +8,7 @@ from zonepulse.plans import stream_reports as S
 
 CASES = [
     (S.event_rejects, R.EVENT_REJECTS_SQL),
+    (S.events_landing, R.EVENTS_LANDING_SQL),
     (S.partition_offsets, R.PARTITION_OFFSETS_SQL),
     (S.duplicate_payloads, R.DUPLICATE_PAYLOADS_SQL),
     (S.event_type_mix, R.EVENT_TYPE_MIX_SQL),

@@ -61,6 +61,11 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+def is_decoded(df: DataFrame) -> bool:
+    """True for an already decoded events table (typed fields and ``event_ts``, no payload)."""
+    return "value" not in df.columns and {"event_ts", *EVENT_FIELDS} <= set(df.columns)
+
+
 def decode_events(
     raw: DataFrame,
     fields=EVENT_FIELDS,
@@ -78,6 +83,11 @@ def decode_events(
     use a few members do not pay for the rest.  ``keep`` names raw columns to
     carry along.
 
+    ``raw`` may also be an events table landed earlier (see
+    :mod:`zonepulse.sources.events_table`); its typed columns are then used
+    as they are, so a report reads two or three Parquet columns instead of
+    parsing every payload again.
+
     The parsed members come out of a generator (one row per record).  The
     optimizer cannot push a filter beneath a generator, so a later filter on
     a decoded field, or on a grouping key built from one, stays above the
@@ -85,6 +95,10 @@ def decode_events(
     per referenced field.
     """
     wanted = list(fields)
+    if is_decoded(raw):
+        # An events table landed by this decode: read the typed columns as they are.
+        cols = list(keep) + wanted + (["event_ts"] if with_ts else [])
+        return raw.select(*cols)
     parse = set(wanted) | ({"event_time"} if with_ts else set())
     schema = event_schema(parse)
     parsed = F.from_json(payload_text(F.col("value")), schema)

@@ -635,3 +635,8 @@ reach AS (
 SELECT window_start, src AS zone_id, min(zone_id) AS cluster_id,
        count(DISTINCT zone_id)::INTEGER AS cluster_size
 FROM reach GROUP BY window_start, src"""
+
+EVENTS_LANDING_SQL = "WITH " + _DECODE + """
+SELECT topic, kafka_partition, kafka_offset, broker_time, request_id, rider_id, driver_id,
+       event_type, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, zone_id, event_time, event_ts
+FROM events"""

@@ -15,6 +15,7 @@ from zonepulse.operators.counting import surge_results
 from zonepulse.operators.forecast import forecast_demand
 from zonepulse.schemas import RECORD_KEY, RESULT_COLUMNS
 from zonepulse.session import job_dir
+from zonepulse.sources.events_table import land_events, read_events
 from zonepulse.sources.tables import ride_messages
 
 FORECAST_DAY = dt.date(2025, 3, 9)
@@ -39,6 +40,13 @@ def event_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine(Q.rejects(_raw(spark, base_dir)), job_dir(spark, "event-rejects"))
 
 
+def events_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the decoded events once (typed, by arrival day, with quarantine) and read them back."""
+    root = job_dir(spark, "events")
+    land_events(_raw(spark, base_dir), f"{root}/events", f"{root}/quarantine")
+    return read_events(spark, f"{root}/events")
+
+
 def partition_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offset range, gaps and broker-time span per topic partition."""
     return Q.partition_offsets(_raw(spark, base_dir))
