@@ -131,16 +131,20 @@ def board_changes(log: DataFrame, cut: dt.datetime) -> DataFrame:
     """
     before = F.col("window_start") < F.lit(cut)
     old = board_last(log.where(before)).select(
-        F.col("zone_id").alias("o_zone"), F.col("surge_multiplier").alias("old_multiplier")
+        F.col("zone_id").alias("o_zone"),
+        F.col("surge_multiplier").alias("old_multiplier"),
+        F.lit(True).alias("_on_old"),
     )
     new = board_last(log.where(~before)).select(
         F.col("zone_id").alias("n_zone"),
         F.col("window_start").alias("new_window_start"),
         F.col("surge_multiplier").alias("new_multiplier"),
+        F.lit(True).alias("_on_new"),
     )
+    # Both boards hold one row per zone, so this join is bounded by the zone count.
     joined = old.join(new, old["o_zone"].eqNullSafe(new["n_zone"]), "full_outer")
-    on_old = F.col("old_multiplier").isNotNull()
-    on_new = F.col("new_multiplier").isNotNull()
+    on_old = F.coalesce(F.col("_on_old"), F.lit(False))
+    on_new = F.coalesce(F.col("_on_new"), F.lit(False))
     action = (
         F.when(on_old & on_new, F.lit("update"))
         .when(on_new, F.lit("insert"))
