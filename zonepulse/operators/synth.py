@@ -60,7 +60,39 @@ def generate_events(
     have no driver; driver pings have no rider and no drop-off.  Columns are
     the ten event fields plus ``event_ts`` and the row ``id``.
     """
-    ids = spark.range(0, n, 1, partitions)
+    return events_from_ids(spark.range(0, n, 1, partitions), start, rate_per_second, seed, grid)
+
+
+def synthetic_stream(
+    spark: SparkSession,
+    rows_per_batch: int,
+    start: dt.datetime,
+    rate_per_second: float = 5.0,
+    seed: int = 42,
+    grid: GridConfig = DEFAULT_GRID,
+) -> DataFrame:
+    """An unbounded stream of generated raw records, ``rows_per_batch`` per micro-batch.
+
+    Built on the ``rate-micro-batch`` source, whose row numbers are
+    deterministic per batch, so a replayed batch regenerates the same events.
+    """
+    ids = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", str(rows_per_batch))
+        .load()
+        .select(F.col("value").alias("id"))
+    )
+    return as_messages(events_from_ids(ids, start, rate_per_second, seed, grid))
+
+
+def events_from_ids(
+    ids: DataFrame,
+    start: dt.datetime,
+    rate_per_second: float = 5.0,
+    seed: int = 42,
+    grid: GridConfig = DEFAULT_GRID,
+) -> DataFrame:
+    """Generated events for a DataFrame of row numbers ``id`` (batch or streaming)."""
     i = F.col("id")
     cell = F.floor(uniform(seed, "zone", i) * grid.rows * grid.cols).cast("int")
     r, c = (cell / grid.cols).cast("int"), cell % grid.cols
