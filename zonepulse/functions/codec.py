@@ -1,8 +1,8 @@
 """Decode raw ride-event messages and encode events and results as JSON.
 
-The decode is one projection of built-in expressions, so the same function
-serves a batch table and a streaming DataFrame and stays inside whole-stage
-code generation.
+The decode is built from Spark's own JSON, variant and string expressions
+(no Python UDF), so the same function serves a batch table and a streaming
+DataFrame and runs entirely in the JVM.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ def parse_event_time(text: Column) -> Column:
 
 # Spark's JSON reader renders a number, boolean, object or array found where
 # text is expected as its JSON text.  Text of that shape is re-read through a
-# variant parse of the payload, which knows the member's JSON type; ordinary
-# text never takes that branch, so the extra parse costs nothing on clean data.
+# variant parse of the payload, which knows the member's JSON type.  Only text
+# of that shape takes the branch (ids, types and zone codes never do), so the
+# extra parse costs nothing on clean data.
 _JSON_RENDERING = r"^(-?[0-9]|true$|false$|null$|\{|\[)"
 
 

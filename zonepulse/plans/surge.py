@@ -11,7 +11,7 @@ from zonepulse.config import DEFAULT_PRICING, PricingConfig
 from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import hotspot_label, multiplier_label, surge_tier
 from zonepulse.operators.counting import counted_events, surge_results, window_counts, with_ratio
-from zonepulse.schemas import RECORD_KEY, RESULT_COLUMNS
+from zonepulse.schemas import RESULT_COLUMNS
 from zonepulse.operators.stream_quality import rejects
 from zonepulse.session import job_dir
 from zonepulse.sources.results_table import read_results, write_results_by_day
@@ -111,5 +111,5 @@ __all__ = [
     "surge_labels",
     "surge_tiers",
     "surge_with_pricing",
-    "RECORD_KEY",
+    "backfill_surge",
 ]
