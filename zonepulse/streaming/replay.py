@@ -29,6 +29,7 @@ from zonepulse.functions.codec import decode_events
 from zonepulse.functions.timeutil import hour_start
 from zonepulse.operators.counting import PRICING_FIELDS, duration_micros, price, window_start_micros
 from zonepulse.schemas import RECORD_KEY
+from zonepulse.session import shared_root
 
 # Joins with the per-batch table broadcast it only below this many batches
 # (about eleven years of hourly batches); above it they shuffle.
@@ -57,6 +58,17 @@ def hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFra
     )
 
 
+def stored_hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
+    """:func:`hour_groups` checkpointed to the shared checkpoint folder.
+
+    The replay reads the groups several times (the batch table, its size
+    check, the per-key work); checkpointing the small aggregate once keeps
+    the raw records to a single scan and decode.
+    """
+    shared_root(raw.sparkSession)
+    return hour_groups(raw, cfg).checkpoint(eager=True)
+
+
 def hourly_batches(groups: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """One row per micro-batch: id, hour, input and reject counts, M(n) and the late watermark."""
     per_hour = groups.groupBy("batch_hour").agg(
@@ -96,7 +108,7 @@ def _late(window_end: Column) -> Column:
 
 def replay_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> tuple[DataFrame, DataFrame]:
     """(timed hour groups tagged with batch_id, window bounds and ``dropped``; per-batch table)."""
-    groups = hour_groups(raw, cfg)
+    groups = stored_hour_groups(raw, cfg)
     batches = hourly_batches(groups, cfg)
     size = duration_micros(cfg.window)
     timed = groups.where(F.col("timed") > 0)
@@ -133,7 +145,7 @@ def stream_updates(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> Data
 
 def late_drops(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Every event dropped as too late, with the watermark that dropped it."""
-    batches = hourly_batches(hour_groups(raw, cfg), cfg)
+    batches = hourly_batches(stored_hour_groups(raw, cfg), cfg)
     events = decode_events(raw, fields=PRICING_FIELDS, keep=RECORD_KEY + ("broker_time",))
     size = duration_micros(cfg.window)
     start = window_start_micros(F.col("event_ts"), cfg.window)
