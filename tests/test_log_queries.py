@@ -24,6 +24,7 @@ CASES = [
     (Q.log_hourly_rollup, R.LOG_HOURLY_ROLLUP_SQL),
     (Q.log_revision_counts, R.LOG_REVISION_COUNTS_SQL),
     (Q.log_daily_summary, R.LOG_DAILY_SUMMARY_SQL),
+    (Q.log_run_overlap, R.LOG_RUN_OVERLAP_SQL),
     (Q.log_replayed_batches, R.LOG_REPLAYED_BATCHES_SQL),
     (Q.log_retention, R.LOG_RETENTION_SQL),
     (Q.log_truncate, R.LOG_TRUNCATE_SQL),
@@ -38,4 +39,4 @@ CASES = [
 def test_matches_expected_sql(spark, sf, job, sql):
     base = data_dir(sf)
     n = assert_same_rows(job(spark, base), base, sql)
-    assert n > 0 or job in (Q.log_truncate, Q.log_retention)
+    assert n > 0 or job in (Q.log_truncate, Q.log_retention, Q.log_run_overlap)

@@ -252,3 +252,13 @@ def test_pricing_laws(spark, pairs):
         assert r.h == (r.d > 2 * max(r.s, 1))
         # Half up on the exact binary value of the double.
         assert r.l == "x" + str(Decimal(r.m).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_run_overlap(spark, view_log):
+    later = view_log.where(F.col("batch_id") == 0).withColumn("run_id", F.lit(2).cast("long"))
+    later = later.withColumn("demand_count", F.when(F.col("zone_id") == "ZONE-B2", 9).otherwise(F.col("demand_count")))
+    rows = {r.zone_id: r for r in V.run_overlap(view_log.unionByName(later)).collect()}
+    assert set(rows) == {"ZONE-A1", "ZONE-B2"}
+    a1 = rows["ZONE-A1"]  # run 1's final revision of 00:00 is batch 2's (2, 1); run 2 logged (1, 1)
+    assert (a1.runs, a1.first_run, a1.first_demand, a1.last_run, a1.last_demand, a1.agree) == (2, 1, 2, 2, 1, False)
+    assert rows["ZONE-B2"].last_demand == 9 and not rows["ZONE-B2"].agree

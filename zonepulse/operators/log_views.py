@@ -210,6 +210,38 @@ def daily_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def run_overlap(log: DataFrame) -> DataFrame:
+    """Windows logged by more than one run, with the first and last run's final counts.
+
+    Runs overlap by a few windows at their edges; where they do, a restart
+    that lost or doubled nothing should end with the same counts in both.
+    """
+    per_run = log.groupBy("window_start", "zone_id", "run_id").agg(
+        F.max_by(
+            F.struct(F.col("demand_count").alias("d"), F.col("supply_count").alias("s")),
+            F.struct("batch_id", "demand_count", "supply_count"),
+        ).alias("_f")
+    )
+    keyed = F.struct("run_id", F.col("_f.d").alias("d"), F.col("_f.s").alias("s"))
+    out = per_run.groupBy("window_start", "zone_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min_by(keyed, F.col("run_id")).alias("_first"),
+        F.max_by(keyed, F.col("run_id")).alias("_last"),
+    )
+    return out.where(F.col("runs") > 1).select(
+        "window_start",
+        "zone_id",
+        "runs",
+        F.col("_first.run_id").alias("first_run"),
+        F.col("_first.d").alias("first_demand"),
+        F.col("_first.s").alias("first_supply"),
+        F.col("_last.run_id").alias("last_run"),
+        F.col("_last.d").alias("last_demand"),
+        F.col("_last.s").alias("last_supply"),
+        ((F.col("_first.d") == F.col("_last.d")) & (F.col("_first.s") == F.col("_last.s"))).alias("agree"),
+    )
+
+
 def revision_counts(log: DataFrame) -> DataFrame:
     """Per (run, window, zone): revisions, batch range, final counts and whether counts went down.
 

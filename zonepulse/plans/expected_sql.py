@@ -663,3 +663,17 @@ SELECT batch_id, keys_added::BIGINT AS keys_added, keys_evicted::BIGINT AS keys_
        (sum(keys_added) OVER w - sum(keys_evicted) OVER w)::BIGINT AS state_rows, evict_watermark
 FROM per
 WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+LOG_RUN_OVERLAP_SQL = f"""WITH {_LOG},
+per_run AS (
+  SELECT window_start, zone_id, run_id,
+         arg_max(demand_count, (batch_id, demand_count, supply_count)) AS d,
+         arg_max(supply_count, (batch_id, demand_count, supply_count)) AS s
+  FROM log GROUP BY ALL),
+keyed AS (
+  SELECT window_start, zone_id, count(*) AS runs,
+         min(run_id) AS first_run, arg_min(d, run_id) AS first_demand, arg_min(s, run_id) AS first_supply,
+         max(run_id) AS last_run, arg_max(d, run_id) AS last_demand, arg_max(s, run_id) AS last_supply
+  FROM per_run GROUP BY ALL)
+SELECT *, first_demand = last_demand AND first_supply = last_supply AS agree
+FROM keyed WHERE runs > 1"""

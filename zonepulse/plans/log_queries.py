@@ -148,6 +148,11 @@ def log_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.daily_summary(_log(spark, base_dir))
 
 
+def log_run_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows logged by several runs and whether the runs' final counts agree."""
+    return V.run_overlap(_log(spark, base_dir))
+
+
 def log_revision_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revisions per run, window and zone, and whether counts ever went down."""
     return V.revision_counts(_log(spark, base_dir))
