@@ -34,6 +34,8 @@ MAX_BITS = 3
 SEED = 42
 #: Distinct fingerprints of a bucket that one task joins.
 BUCKET = 20_000
+#: Times that larger buckets are dealt out again; what is still larger then takes a task longer.
+SPLITS = 3
 #: Node pairs that descend at a time.
 PAIRS = 500_000
 
@@ -182,21 +184,14 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET) ->
     ``prints`` has distinct fingerprints in column ``print``.
     """
     parts = max_bits + 1
-    masks = quarters((1 << 64) - 1, parts)
-    fixed, rows = masks, prints.withColumn("mask", F.explode(F.array(*(F.lit(_signed(m)) for m in masks))))
+    fixed = quarters((1 << 64) - 1, parts)
+    rows = prints.withColumn("mask", F.explode(F.array(*(F.lit(_signed(m)) for m in fixed))))
     rows = rows.withColumn("part", F.col("print").bitwiseAND(F.col("mask")))
     found = []
-    while True:
-        # a bucket whose free bits allow few values cannot be large
-        splits = 64 - min(m.bit_count() for m in fixed) > bucket.bit_length()
-        if not splits:
-            found.append(rows)
-            break
-        large = saved(
-            rows.groupBy("mask", "part").count().filter(F.col("count") > bucket).select("mask", "part"), "large-buckets"
-        )
+    for _ in range(SPLITS):
+        counts = rows.groupBy("mask", "part").count()
+        large = saved(counts.filter(F.col("count") > bucket).select("mask", "part"), "large-buckets")
         if large.isEmpty():
-            found.append(rows)
             break
         found.append(rows.join(large, ["mask", "part"], "left_anti"))
         finer = {m: [m | q for q in quarters(~m & (1 << 64) - 1, parts)] for m in fixed}
@@ -206,6 +201,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET) ->
         rows = rows.join(large, ["mask", "part"], "left_semi").select("print", F.explode(table[F.col("mask")]).alias("mask"))
         rows = rows.withColumn("part", F.col("print").bitwiseAND(F.col("mask")))
         fixed = [q for qs in finer.values() for q in qs]
+    found.append(rows)
     buckets = found[0]
     for more in found[1:]:
         buckets = buckets.unionByName(more)
