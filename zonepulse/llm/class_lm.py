@@ -29,7 +29,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import saved
@@ -229,20 +229,24 @@ def coded_chunks(docs: DataFrame, train: Column, id_col: str, text_col: str, wor
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts"))).select(
         "chunk", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("n")
     )
-    counts = saved(listed.groupBy("word").agg(F.sum("n").alias("seen")).filter("seen > 0"), "lm-counts")
-    frequent = counts.orderBy(F.desc("seen"), "word").limit(words).select("word")
-    ranked = [row["word"] for row in frequent.collect()]
+    # a word has a row for each chunk at most, so counting over its rows keeps them where they are
+    same = Window.partitionBy("word")
+    counted = saved(
+        listed.withColumn("seen", F.sum("n").over(same))
+        .withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
+        .drop("n"),
+        "lm-counts",
+    )
+    counts = counted.filter("first AND seen > 0")
+    ranked = [row["word"] for row in counts.orderBy(F.desc("seen"), "word").select("word").limit(words).collect()]
     ranks = docs.sparkSession.createDataFrame([(bytes(w), i) for i, w in enumerate(ranked)], "word binary, rank int")
     band = F.lit(words) + F.least(F.lit(BANDS - 1), F.floor(F.log2(F.greatest(F.lit(1), F.col("seen")) + 0.5)))
-    vocabulary = counts.join(F.broadcast(ranks), "word", "left").select(
-        "word", "seen", F.coalesce("rank", band).cast("int").alias("place")
-    )
-    known = listed.drop("n").join(vocabulary, "word", "left").select(
-        "chunk", F.struct("pos", F.coalesce("seen", F.lit(0)).alias("seen"), F.coalesce("place", F.lit(words)).alias("place")).alias("w")
+    known = counted.join(F.broadcast(ranks), "word", "left").select(
+        "chunk", "pos", "seen", F.coalesce("rank", band).cast("smallint").alias("place")
     )
 
     def arrays(key: tuple, table: pa.Table) -> pa.Table:
-        w = pa.Table.from_struct_array(table["w"]).sort_by("pos")
+        w = table.sort_by("pos")
         packed = [w["seen"].to_numpy().astype(np.int64).tobytes()], [w["place"].to_numpy().astype(np.int16).tobytes()]
         return pa.table({"chunk": [key[0].as_py()], "seen": packed[0], "places": packed[1]})
 

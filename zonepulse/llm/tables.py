@@ -26,7 +26,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     and row numbers drawn before the write stay as they are.
     """
     path = f"{job_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
