@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonepulse.schemas import EVENT_FIELDS, RECORD_KEY, event_schema
 
@@ -16,9 +17,9 @@ from zonepulse.schemas import EVENT_FIELDS, RECORD_KEY, event_schema
 # fraction of up to 6 digits and an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_EVENT_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Wire format of result times, such as 2025-03-05T06:00:00.000Z.
 RESULT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -47,7 +48,10 @@ def parse_event_time(text: Column) -> Column:
 # variant parse of the payload, which knows the member's JSON type.  Only text
 # of that shape takes the branch (ids, types and zone codes never do), so the
 # extra parse costs nothing on clean data.
-_JSON_RENDERING = r"^(-?[0-9]|true$|false$|null$|\{|\[)"
+_JSON_RENDERING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z|true\z|false\z|null\z|\{|\[)"
+
+# Strict JSON: no 'single quotes' and no bare NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _text_member(parsed: Column, name: str, text: Column) -> Column:
@@ -102,20 +106,28 @@ def decode_events(
         return raw.select(*cols)
     parse = set(wanted) | ({"event_time"} if with_ts else set())
     schema = event_schema(parse)
-    parsed = F.from_json(payload_text(F.col("value")), schema)
+    # The payload is parsed as a member that another one follows.  That one is only
+    # found if the payload is one whole JSON value with nothing after it.
+    wrapper = T.StructType([T.StructField("_event", schema), T.StructField("_end", T.IntegerType())])
+    wrapped = F.concat(F.lit('{"_event":'), payload_text(F.col("value")), F.lit(',"_end":1}'))
+    parsed = F.from_json(wrapped, wrapper, _STRICT)
     carry = [F.col(c) for c in dict.fromkeys(tuple(keep) + ("value",))]
     if schema.fields:
         staged = raw.select(*carry, F.inline(F.array(parsed)))
     else:
         staged = raw.select(*carry)
     text = payload_text(F.col("value"))
+
+    def member(name: str) -> Column:
+        return F.when(F.col("_end") == 1, F.col(f"_event.{name}"))
+
     cols = [F.col(c) for c in keep]
     for name in wanted:
-        c = F.col(name)
+        c = member(name)
         c = _finite(c) if name in _DOUBLE_FIELDS else _text_member(c, name, text)
         cols.append(c.alias(name))
     if with_ts:
-        cols.append(parse_event_time(F.col("event_time")).alias("event_ts"))
+        cols.append(parse_event_time(member("event_time")).alias("event_ts"))
     return staged.select(*cols)
 
 

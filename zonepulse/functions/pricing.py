@@ -39,22 +39,20 @@ def surge_tier(multiplier: Column, cfg: PricingConfig = DEFAULT_PRICING) -> Colu
 def multiplier_label(multiplier: Column) -> Column:
     """'x' and the multiplier with two decimals, half up on its exact binary value.
 
-    Cents are computed in integer arithmetic: m * 2^52 is an exact integer
-    for m below 16, so (m * 2^52 * 100 + 2^51) >> 52 is round-half-up of
-    100 * m with no decimal rounding error (1.025 is just below 41/40 in binary
-    and gives x1.02; 1.125 is exact and gives x1.13).  Larger values, which
-    the pricing cap rules out, fall back to ordinary formatting.
+    Cents of the fraction are computed in integer arithmetic: f * 2^52 is an
+    exact integer, so (f * 2^52 * 100 + 2^51) >> 52 is round-half-up of 100 * f
+    with no decimal rounding error (1.025 is just below 41/40 in binary and
+    gives x1.02; 1.125 is exact and gives x1.13).  A full hundred carries.
     """
-    scaled = (multiplier * F.lit(float(2**52))).cast("long")
+    whole = F.floor(multiplier)
+    scaled = ((multiplier - whole) * F.lit(float(2**52))).cast("long")
     cents = F.shiftright(scaled * F.lit(100) + F.lit(2**51), 52)
-    exact = F.concat(
+    return F.concat(
         F.lit("x"),
-        F.floor(cents / 100).cast("string"),
+        (whole + F.floor(cents / 100)).cast("string"),
         F.lit("."),
         F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"),
     )
-    loose = F.concat(F.lit("x"), F.format_string("%.2f", multiplier))
-    return F.when((multiplier >= 0) & (multiplier < 16), exact).otherwise(loose)
 
 
 def hotspot_label(flag: Column) -> Column:

@@ -47,6 +47,16 @@ def zone_hour_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def zone_hour_of_week_profile(rows: DataFrame) -> DataFrame:
+    """Mean multiplier and hotspot share per (zone, UTC hour of the week, from Monday 0:00) over windows with traffic."""
+    hour = F.weekday("window_start") * 24 + F.hour("window_start")
+    return rows.groupBy("zone_id", hour.alias("hour_of_week")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg("surge_multiplier").alias("mean_multiplier"),
+        F.avg(F.col("is_hotspot").cast("double")).alias("hotspot_share"),
+    )
+
+
 def tier_minutes(rows: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Minutes per (zone, UTC day) in each surge tier, and hotspot minutes."""
     minutes = duration_micros(cfg.window) // 60_000_000

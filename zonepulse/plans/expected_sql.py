@@ -452,6 +452,11 @@ SELECT zone_id, hour(window_start)::INTEGER AS hour_of_day, count(*) AS windows,
        sum(demand_count)::BIGINT AS demand_count, sum(supply_count)::BIGINT AS supply_count
 FROM priced_5 GROUP BY ALL"""
 
+ZONE_HOUR_OF_WEEK_PROFILE_SQL = SURGE_ROWS + """
+SELECT zone_id, ((isodow(window_start) - 1) * 24 + hour(window_start))::INTEGER AS hour_of_week, count(*) AS windows,
+       avg(surge_multiplier) AS mean_multiplier, avg(is_hotspot::DOUBLE) AS hotspot_share
+FROM priced_5 GROUP BY ALL"""
+
 TIER_MINUTES_SQL = SURGE_ROWS + """
 SELECT zone_id, window_start::DATE AS day,
        5 * count(*) FILTER (WHERE surge_multiplier <= 1.2) AS normal_minutes,
@@ -641,28 +646,6 @@ SELECT topic, kafka_partition, kafka_offset, broker_time, request_id, rider_id,
        event_type, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, zone_id, event_time, event_ts
 FROM events"""
 
-STREAM_STATE_SIZE_SQL = "WITH " + _DECODE + "," + _REPLAY + """,
-marks AS (
-  SELECT batch_id,
-         lag(max_event_time) OVER (ORDER BY batch_id) - INTERVAL 5 MINUTE AS evict_watermark
-  FROM plan),
-state_keys AS (
-  SELECT window_start, zone_id, min(batch_id) AS added, max(window_end) AS window_end
-  FROM flagged WHERE event_ts IS NOT NULL AND NOT dropped GROUP BY ALL),
-leaves AS (
-  SELECT k.*, (SELECT min(m.batch_id) FROM marks m WHERE m.evict_watermark >= k.window_end) AS first
-  FROM state_keys k),
-evictions AS (
-  SELECT *, CASE WHEN first IS NOT NULL THEN greatest(first, added) END AS evicted FROM leaves),
-n_added AS (SELECT added AS batch_id, count(*) AS n FROM evictions GROUP BY 1),
-n_evicted AS (SELECT evicted AS batch_id, count(*) AS n FROM evictions WHERE evicted IS NOT NULL GROUP BY 1),
-per AS (
-  SELECT m.batch_id, coalesce(a.n, 0) AS keys_added, coalesce(e.n, 0) AS keys_evicted, m.evict_watermark
-  FROM marks m LEFT JOIN n_added a ON a.batch_id = m.batch_id LEFT JOIN n_evicted e ON e.batch_id = m.batch_id)
-SELECT batch_id, keys_added::BIGINT AS keys_added, keys_evicted::BIGINT AS keys_evicted,
-       (sum(keys_added) OVER w - sum(keys_evicted) OVER w)::BIGINT AS state_rows, evict_watermark
-FROM per
-WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 LOG_RUN_OVERLAP_SQL = f"""WITH {_LOG},
 per_run AS (

@@ -107,6 +107,11 @@ def zone_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.zone_hour_profile(_surge_rows(spark, base_dir))
 
 
+def zone_hour_of_week_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean surge and hotspot share per zone and hour of the week, to staff for recurring peaks."""
+    return A.zone_hour_of_week_profile(_surge_rows(spark, base_dir))
+
+
 def tier_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minutes per zone and day in each surge tier."""
     return A.tier_minutes(_surge_rows(spark, base_dir))

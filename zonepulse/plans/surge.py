@@ -12,8 +12,8 @@ from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import hotspot_label, multiplier_label, surge_tier
 from zonepulse.operators.counting import counted_events, surge_results, window_counts, with_ratio
 from zonepulse.schemas import RESULT_COLUMNS
-from zonepulse.operators.stream_quality import rejects
 from zonepulse.session import job_dir
+from zonepulse.sources.events_table import write_rejects_by_day
 from zonepulse.sources.results_table import read_results, write_results_by_day
 from zonepulse.sources.tables import ride_messages
 
@@ -91,7 +91,7 @@ def backfill_surge(raw: DataFrame, table_path: str, quarantine_path: str) -> Non
     replaces the days it covers.
     """
     write_results_by_day(surge_results(raw).select(*RESULT_COLUMNS), table_path)
-    rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+    write_rejects_by_day(raw, quarantine_path)
 
 
 def surge_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

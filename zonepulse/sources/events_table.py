@@ -33,10 +33,13 @@ def land_events(raw: DataFrame, path: str, quarantine_path: str | None = None) -
         .parquet(path)
     )
     if quarantine_path:
-        bad = rejects(raw).withColumn("arrival_day", utc_day(F.col("broker_time")))
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "arrival_day"
-        ).parquet(quarantine_path)
+        write_rejects_by_day(raw, quarantine_path)
+
+
+def write_rejects_by_day(raw: DataFrame, path: str) -> None:
+    """Store unreadable records by arrival day; a rerun replaces the days it covers."""
+    bad = rejects(raw).withColumn("arrival_day", utc_day(F.col("broker_time")))
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

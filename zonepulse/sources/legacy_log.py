@@ -26,10 +26,18 @@ def legacy_text(line: Column) -> Column:
 
 
 def _items(text: Column) -> Column:
-    v = F.try_parse_json(text)
-    one = F.try_variant_get(v, "$", _ITEM)
-    many = F.try_variant_get(v, "$", f"array<{_ITEM}>")
-    return F.when(one.isNotNull(), F.array(one)).otherwise(many)
+    """Result objects of a text that is one JSON object or an array of objects, else null.
+
+    The text is parsed as a member that another one follows, which is only found
+    if nothing stands after the text's own value.
+    """
+    v = F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit(',"end":1}')))
+    one = F.try_variant_get(v, "$.p", _ITEM)
+    parts = F.try_variant_get(v, "$.p", "array<variant>")
+    objects = F.forall(parts, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
+    many = F.when(objects, F.try_variant_get(v, "$.p", f"array<{_ITEM}>"))
+    items = F.when(one.isNotNull(), F.array(one)).otherwise(many)
+    return F.when(F.try_variant_get(v, "$.end", "int") == 1, items)
 
 
 def parse_legacy_lines(lines: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ rows per key.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +29,6 @@ from zonepulse.operators.counting import PRICING_FIELDS, duration_micros, price,
 from zonepulse.schemas import RECORD_KEY
 from zonepulse.session import shared_root
 
-# Joins with the per-batch table broadcast it only below this many batches
-# (about eleven years of hourly batches); above it they shuffle.
-MAX_BROADCAST_BATCHES = 100_000
-
 
 def hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Records aggregated per (broker hour, window, zone): one decode pass, combined map-side.
@@ -61,8 +55,8 @@ def hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFra
 def stored_hour_groups(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """:func:`hour_groups` checkpointed to the shared checkpoint folder.
 
-    The replay reads the groups several times (the batch table, its size
-    check, the per-key work); checkpointing the small aggregate once keeps
+    The replay reads the groups several times (the batch table and
+    the per-key work); checkpointing the small aggregate once keeps
     the raw records to a single scan and decode.
     """
     shared_root(raw.sparkSession)
@@ -93,10 +87,8 @@ def hourly_batches(groups: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> D
 
 
 def _attach(df: DataFrame, batches: DataFrame, hour: Column) -> DataFrame:
-    """Join each row to its micro-batch; the batch table is broadcast after a size check."""
+    """Join each row to its micro-batch; Spark picks the join by the tables' sizes."""
     small = batches.select(F.col("batch_hour").alias("_bh"), "batch_id", "late_watermark")
-    if batches.count() <= MAX_BROADCAST_BATCHES:
-        small = F.broadcast(small)
     return df.join(small, hour == F.col("_bh")).drop("_bh")
 
 
@@ -185,79 +177,3 @@ def hotspot_alerts(updates: DataFrame) -> DataFrame:
     return hot.groupBy("window_start", "zone_id").agg(first.alias("_a")).select(
         "window_start", "zone_id", "_a.batch_id", "_a.demand_count", "_a.supply_count", "_a.surge_multiplier"
     )
-
-
-def _first_at_or_above(values: list, x: Column) -> Column:
-    """Index of the first element of the ascending list ``values`` that is >= x, else null.
-
-    A binary search written as a higher-order ``aggregate`` over a literal
-    array: ceil(log2(n)) + 1 halving steps per row.
-    """
-    n = len(values)
-    if n == 0:
-        return F.lit(None).cast("long")
-    arr = F.array(*[F.lit(v) for v in values])
-    steps = max(1, n.bit_length() + 1)
-    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-
-    def halve(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        at = F.element_at(arr, mid + 1)
-        go_left = (acc["lo"] < acc["hi"]) & (at >= x)
-        go_right = (acc["lo"] < acc["hi"]) & ~(at >= x)
-        return F.struct(
-            F.when(go_right, mid + 1).otherwise(acc["lo"]).alias("lo"),
-            F.when(go_left, mid).otherwise(acc["hi"]).alias("hi"),
-        )
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
-    return F.when(found < n, found.cast("long"))
-
-
-def state_size(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
-    """Per micro-batch: (window, zone) keys added to and evicted from state, and keys held.
-
-    A key enters state in the first batch that keeps one of its events.  Batch
-    n evicts, after its updates, every key whose window ends at or before its
-    eviction watermark W(n) = M(n-1) - delay.  W never decreases, so a key's
-    eviction batch is found by binary search over the per-batch watermarks (one
-    value per batch, a bounded list); the counts per batch are then cumulative
-    sums over the small per-batch table.
-    """
-    tagged, batches = replay_groups(raw, cfg)
-    keys = (
-        tagged.where(~F.col("dropped"))
-        .groupBy("window_start", "zone_id")
-        .agg(F.min("batch_id").alias("added"), F.max("window_end").alias("window_end"))
-    )
-    marks = batches.select(
-        "batch_id",
-        (F.lag("max_event_time", 1).over(Window.orderBy("batch_id")) - F.expr(f"INTERVAL {cfg.watermark_delay}")).alias(
-            "evict_watermark"
-        ),
-    )
-    # One watermark per batch (a bounded list) goes through the driver into a
-    # literal array.  Leading batches without a watermark evict nothing; they
-    # take the earliest instant so the list stays sorted and never matches.
-    ordered = [r.evict_watermark for r in marks.orderBy("batch_id").collect()]
-    values = [w if w is not None else dt.datetime(1, 1, 1) for w in ordered]
-    first = _first_at_or_above(values, F.col("window_end"))
-    # greatest() skips nulls, so a key no watermark reaches must stay unevicted explicitly.
-    leaves = keys.withColumn("evicted", F.when(first.isNotNull(), F.greatest(first, F.col("added"))))
-    added = leaves.groupBy(F.col("added").alias("batch_id")).agg(F.count(F.lit(1)).alias("keys_added"))
-    evicted = leaves.where(F.col("evicted").isNotNull()).groupBy(F.col("evicted").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("keys_evicted")
-    )
-    per = (
-        marks.join(added, "batch_id", "left")
-        .join(evicted, "batch_id", "left")
-        .fillna(0, ["keys_added", "keys_evicted"])
-    )
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per.select(
-        "batch_id",
-        F.col("keys_added").cast("long").alias("keys_added"),
-        F.col("keys_evicted").cast("long").alias("keys_evicted"),
-        (F.sum("keys_added").over(upto) - F.sum("keys_evicted").over(upto)).cast("long").alias("state_rows"),
-        "evict_watermark",
-    )
