@@ -18,6 +18,8 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
 import regex
@@ -28,7 +30,7 @@ from tokenizers import Tokenizer
 from zonepulse.llm.tables import arrow_function
 
 #: Pieces a Python worker remembers; a full memory is emptied, results stay the same.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Text that normalising changes only in case: printable ASCII and Latin-1 letters.
 SIMPLE = re.compile("[!-~\u00c0-\u00ff]+")
 
@@ -58,11 +60,12 @@ class PieceCounts(dict):
         if [x for x, _ in self.split.pre_tokenize_str("a b")] != ["a", "b"]:
             raise ValueError("this vocabulary keeps white space in its tokens")
         self.end = model["end_of_word_suffix"] or ""
-        self.number: dict[str, int] = {}
+        self.number: dict[str, int] = defaultdict(count().__next__)
         pairs = (x.split(" ") if isinstance(x, str) else x for x in model["merges"])
-        self.merges = {
-            self._symbol(a) << 32 | self._symbol(b): (rank, self._symbol(a + b)) for rank, (a, b) in enumerate(pairs)
-        }
+        number, pairs = self.number, [*pairs]
+        #: Rank of each pair of symbols, and the symbol that each rank makes.
+        self.ranks = {number[a] << 32 | number[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [number[a + b] for a, b in pairs]
         special = sorted((re.escape(x["content"]) for x in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(special) or r"(?!)")
         steps = spec["pre_tokenizer"].get("pretokenizers", [])
@@ -71,9 +74,6 @@ class PieceCounts(dict):
         self.letters = byte_letters()
         self.left: dict[str, int] = {}
 
-    def _symbol(self, text: str) -> int:
-        return self.number.setdefault(text, len(self.number))
-
     def __missing__(self, piece: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -99,28 +99,33 @@ class PieceCounts(dict):
 
     def symbols_left(self, word: str) -> int:
         """Symbols of ``word`` that remain when no adjacent pair can be merged."""
-        merges = self.merges.get
-        symbols = [*map(self._symbol, word[:-1]), self._symbol(word[-1] + self.end)]
+        ranks, made = self.ranks.get, self.made
+        symbols = [*map(self.number.__getitem__, word[:-1]), self.number[word[-1] + self.end]]
         left = len(symbols)
         after = [*range(1, left), -1]
         before = list(range(-1, left - 1))
-        heap = [(*m, i) for i in range(left - 1) if (m := merges(symbols[i] << 32 | symbols[i + 1]))]
+        # an entry is the pair's rank and, in the low 32 bits, the place of its first symbol
+        heap = [
+            rank << 32 | i for i in range(left - 1) if (rank := ranks(symbols[i] << 32 | symbols[i + 1])) is not None
+        ]
         heapq.heapify(heap)
         while heap:
-            rank, merged, i = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if j < 0 or symbols[i] < 0 or merges(symbols[i] << 32 | symbols[j]) != (rank, merged):
+            if j < 0 or symbols[i] < 0 or ranks(symbols[i] << 32 | symbols[j]) != rank:
                 continue  # one of the two went into another merge meanwhile
-            symbols[i], symbols[j] = merged, -1
+            symbols[i] = merged = made[rank]
+            symbols[j] = -1
             left -= 1
             after[i] = k = after[j]
             if k >= 0:
                 before[k] = i
-                if m := merges(merged << 32 | symbols[k]):
-                    heapq.heappush(heap, (*m, i))
+                if (rank := ranks(merged << 32 | symbols[k])) is not None:
+                    heapq.heappush(heap, rank << 32 | i)
             h = before[i]
-            if h >= 0 and (m := merges(symbols[h] << 32 | merged)):
-                heapq.heappush(heap, (*m, h))
+            if h >= 0 and (rank := ranks(symbols[h] << 32 | merged)) is not None:
+                heapq.heappush(heap, rank << 32 | h)
         return left
 
 
