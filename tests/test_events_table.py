@@ -1,6 +1,7 @@
 """Reports over a landed decoded-events table equal the same reports over raw records."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from zonepulse.operators import stream_quality as Q
@@ -38,3 +39,13 @@ def test_landed_equals_raw(tables, report):
     raw, landed = tables
     a, b = report(raw), report(landed)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_day_landed_in_two_parts_keeps_both(spark, tmp_path):
+    raw = ride_messages(spark, data_dir("odd"))
+    path, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    even = F.coalesce(F.col("kafka_offset") % 2 == 0, F.lit(True))
+    for load, part in (("even", raw.where(even)), ("odd", raw.where(~even)), ("odd", raw.where(~even))):
+        land_events(part, path, quarantine, load=load)
+    assert read_events(spark, path).count() == raw.count()
+    assert spark.read.parquet(quarantine).count() == Q.rejects(raw).count()

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import hotspot_label, multiplier_label, surge_multiplier, surge_tier
 from zonepulse.functions.pricing import is_hotspot as hot
+from zonepulse.config import GridConfig
 from zonepulse.operators import log_views as V
 from zonepulse.operators.counting import surge_results
 from zonepulse.operators.stream_quality import rejects
+from zonepulse.operators.surge_analytics import dedup_surge, hotspot_clusters
 from zonepulse.schemas import LOG_SCHEMA, RAW_MESSAGE_SCHEMA
 from zonepulse.sources import log_store
 from zonepulse.sources.legacy_log import legacy_rejects, parse_legacy_lines
@@ -262,3 +264,28 @@ def test_run_overlap(spark, view_log):
     a1 = rows["ZONE-A1"]  # run 1's final revision of 00:00 is batch 2's (2, 1); run 2 logged (1, 1)
     assert (a1.runs, a1.first_run, a1.first_demand, a1.last_run, a1.last_demand, a1.agree) == (2, 1, 2, 2, 1, False)
     assert rows["ZONE-B2"].last_demand == 9 and not rows["ZONE-B2"].agree
+
+
+def test_clusters_on_the_largest_grid(spark):
+    zones = ["A1", "A2", "B2", "A9", "B1", "M5", "Y9", "Z9", "Z8", "Z1"]
+    rows = spark.createDataFrame([(T0, f"ZONE-{z}", z != "B1") for z in zones], "window_start timestamp, zone_id string, is_hotspot boolean")
+    got = {r.zone_id[5:]: (r.cluster_id[5:], r.cluster_size) for r in hotspot_clusters(rows, GridConfig(rows=26, cols=9)).collect()}
+    assert got == {
+        "A1": ("A1", 3), "A2": ("A1", 3), "B2": ("A1", 3), "A9": ("A9", 1), "M5": ("M5", 1),
+        "Y9": ("Y9", 3), "Z9": ("Y9", 3), "Z8": ("Y9", 3), "Z1": ("Z1", 1),
+    }
+
+
+def test_repeated_requests_count_once_and_anonymous_events_each(spark):
+    values = [
+        _event(zone_id="ZONE-B2").encode(),  # the earliest delivery of this request decides its zone
+        _event().encode(),
+        _event(request_id="REQ-2", event_time="soon").encode(),  # no readable time: the request is left out
+        _event(request_id="REQ-2").encode(),
+        _event(request_id=None).encode(),
+        _event(request_id=None).encode(),
+        _event(request_id=None, event_type="driver_available").encode(),
+        _event(request_id=None, event_time=None).encode(),
+    ]
+    got = {r.zone_id: (r.demand_count, r.supply_count) for r in dedup_surge(_raw(spark, values)).collect()}
+    assert got == {"ZONE-B2": (1, 0), "ZONE-A1": (2, 1)}

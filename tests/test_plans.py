@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from zonepulse.operators import stream_quality as Q
+from zonepulse.operators import surge_analytics as A
 from zonepulse.operators.counting import surge_results
 from zonepulse.schemas import LOG_SCHEMA
 from zonepulse.sources import log_store
@@ -36,3 +37,8 @@ def test_log_reads_prune_run_and_batch_partitions(spark, tmp_path):
 def test_window_counts_combine_before_the_shuffle(spark):
     plan = _plan(surge_results(ride_messages(spark, data_dir("sf0.001"))))
     assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_deduplicated_surge_reads_the_records_once(spark):
+    plan = _plan(A.dedup_surge(ride_messages(spark, data_dir("sf0.001"))))
+    assert plan.count("FileScan parquet") == 1 and plan.count("from_json(") == 1

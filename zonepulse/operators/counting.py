@@ -62,6 +62,7 @@ def window_counts(
     events: DataFrame,
     cfg: PricingConfig = DEFAULT_PRICING,
     extra: dict[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count demand and supply per (tumbling window, zone).
 
@@ -70,11 +71,19 @@ def window_counts(
     a null time are left out (``extra`` aggregates must ignore them too).  Any event creates its group, so a group of
     lifecycle events only has both counts 0.  The zone is compared as exact
     text and a null zone is its own group.  ``extra`` adds more aggregates.
+    ``weight`` names a column that says how many events a row stands for.
     """
     timed = F.col("event_ts").isNotNull()
+
+    def events_of(event_type: str) -> Column:
+        matches = timed & (F.col("event_type") == F.lit(event_type))
+        if weight is None:
+            return F.count_if(matches)
+        return F.sum(F.when(matches, F.col(weight)).otherwise(0))
+
     aggs = [
-        F.count_if(timed & (F.col("event_type") == F.lit(cfg.demand_type))).alias("demand_count"),
-        F.count_if(timed & (F.col("event_type") == F.lit(cfg.supply_type))).alias("supply_count"),
+        events_of(cfg.demand_type).alias("demand_count"),
+        events_of(cfg.supply_type).alias("supply_count"),
         F.count("event_ts").alias("_timed"),
     ]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]

@@ -10,7 +10,13 @@ from zonepulse.functions.codec import decode_events
 from zonepulse.functions.pricing import demand_ratio, surge_tier
 from zonepulse.functions.timeutil import utc_day
 from zonepulse.functions.zones import grid_col, grid_row, zone_code
-from zonepulse.operators.counting import counted_events, duration_micros, price, window_counts
+from zonepulse.operators.counting import (
+    counted_events,
+    duration_micros,
+    price,
+    window_counts,
+    window_start_micros,
+)
 
 
 def zone_summary(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
@@ -103,49 +109,44 @@ def hotspot_episodes(rows: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> D
     ).drop("_run")
 
 
-def _cell_mask(cells) -> int:
-    return sum(1 << i for i in cells)
-
-
 def hotspot_clusters(rows: DataFrame, grid: GridConfig = DEFAULT_GRID) -> DataFrame:
     """Hotspot zones of each window grouped into clusters of edge-adjacent grid cells.
 
-    Each window's hotspot cells form a bit mask (bit r * cols + c), built by
-    a ``bit_or`` over the window's rows; a window holds at most one row per
-    cell, so that partition is bounded by the grid size.  Each row then floods
-    its own bit through the mask with shifts (up, down, left, right) inside a
-    higher-order ``aggregate``: after rows x cols steps the bits reached are
-    its cluster.  The cluster id is the zone of the lowest bit, which is the
-    smallest code in binary order.  Everything stays in the JVM.
+    Each window's hotspot cells form one bit mask per grid row, built by
+    ``bit_or`` over the window's rows; a window holds at most one row per cell,
+    so that partition is bounded by the grid size.  Each row then floods its own
+    bit through the masks (left, right, and from the grid rows above and below)
+    inside a higher-order ``aggregate``: after as many steps as there are cells
+    the bits reached are its cluster.  The cluster id is the zone of the first
+    bit, which is the smallest code in binary order.  Everything stays in the JVM.
     """
-    cells = grid.rows * grid.cols
-    if cells > 62 or grid.cols > 9:
-        raise ValueError("the bit-mask clustering needs at most 62 cells and 9 columns")
-    full = F.lit(_cell_mask(range(cells)))
-    not_first = F.lit(_cell_mask(i for i in range(cells) if i % grid.cols != 0))
-    not_last = F.lit(_cell_mask(i for i in range(cells) if i % grid.cols != grid.cols - 1))
     z = F.col("zone_id")
     on = rows.where(
         F.col("is_hotspot") & (grid_row(z) < grid.rows) & (grid_col(z) < grid.cols)
-    ).select("window_start", "zone_id", (grid_row(z) * grid.cols + grid_col(z)).alias("cell"))
-    bit = F.expr("shiftleft(CAST(1 AS BIGINT), cell)")
-    masked = on.withColumn("mask", F.bit_or(bit).over(Window.partitionBy("window_start")))
-
-    def grow(acc, _):
-        up = F.shiftright(acc, grid.cols)
-        down = F.shiftleft(acc, grid.cols).bitwiseAND(full)
-        left = F.shiftright(acc.bitwiseAND(not_first), 1)
-        right = F.shiftleft(acc.bitwiseAND(not_last), 1)
-        return acc.bitwiseOR(up).bitwiseOR(down).bitwiseOR(left).bitwiseOR(right).bitwiseAND(F.col("mask"))
-
-    cluster = F.aggregate(F.sequence(F.lit(1), F.lit(cells)), bit, grow)
-    flooded = masked.withColumn("_cluster", cluster)
-    lowest = F.bit_count(flooded["_cluster"].bitwiseAND(-flooded["_cluster"]) - 1)
+    ).select("window_start", "zone_id", grid_row(z).alias("row"), grid_col(z).alias("col"))
+    on = on.withColumn("bit", F.expr("shiftleft(1, col)"))
+    window = Window.partitionBy("window_start")
+    masks = [F.bit_or(F.when(F.col("row") == i, F.col("bit")).otherwise(0)).over(window) for i in range(grid.rows)]
+    masked = on.withColumn("masks", F.array(*masks))
+
+    def grow(reached, _):
+        def in_row(bits, i):
+            above, below = (F.coalesce(F.get(reached, i + step), F.lit(0)) for step in (-1, 1))
+            near = bits.bitwiseOR(F.shiftleft(bits, 1)).bitwiseOR(F.shiftright(bits, 1))
+            return near.bitwiseOR(above).bitwiseOR(below).bitwiseAND(F.get("masks", i))
+
+        return F.transform(reached, in_row)
+
+    own = F.transform("masks", lambda _, i: F.when(i == F.col("row"), F.col("bit")).otherwise(0))
+    flooded = masked.withColumn("cluster", F.aggregate(F.sequence(F.lit(1), F.lit(grid.rows * grid.cols)), own, grow))
+    first_row = F.array_position(F.transform("cluster", lambda bits: bits > 0), True).cast("int") - 1
+    first_bits = F.get("cluster", first_row)
+    first_col = F.bit_count(first_bits.bitwiseAND(-first_bits) - 1).cast("int")
     return flooded.select(
         "window_start",
         "zone_id",
-        zone_code((lowest / grid.cols).cast("int"), (lowest % grid.cols).cast("int")).alias("cluster_id"),
-        F.bit_count("_cluster").cast("int").alias("cluster_size"),
+        zone_code(first_row, first_col).alias("cluster_id"),
+        F.aggregate("cluster", F.lit(0), lambda n, bits: n + F.bit_count(bits).cast("int")).alias("cluster_size"),
     )
 
 
@@ -153,26 +154,29 @@ def dedup_surge(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFra
     """Surge rows counting each request id once: its earliest delivery decides.
 
     Deliveries sharing a non-null request id are reduced to the earliest by
-    (broker_time, partition, offset) with ``min_by``, a partial aggregate that
-    combines nearby repeats before the shuffle.  If that earliest copy has no
-    readable time, the request is not counted.  Events without a request id
-    all count.
+    (broker_time, partition, offset) with ``min_by``.  If that earliest copy has
+    no readable time, the request is not counted.  Events without a request id
+    all count; the same aggregate counts them by window, zone and type, so one
+    pass serves both and nearby repeats combine before the shuffle.
     """
     ev = decode_events(
         raw,
         fields=("request_id", "event_type", "zone_id"),
         keep=("broker_time", "kafka_partition", "kafka_offset"),
     )
-    first = (
-        ev.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(
-            F.min_by(
-                F.struct("event_ts", "event_type", "zone_id"),
-                F.struct("broker_time", "kafka_partition", "kafka_offset"),
-            ).alias("_e")
+    start = F.timestamp_micros(window_start_micros(F.col("event_ts"), cfg.window))
+    event = F.struct(start.alias("event_ts"), "event_type", "zone_id")
+    deliveries = (
+        ev.select(
+            "request_id",
+            F.when(F.col("request_id").isNull(), event).alias("anonymous"),
+            event.alias("event"),
+            F.struct("broker_time", "kafka_partition", "kafka_offset").alias("delivery"),
         )
-        .select("_e.event_ts", "_e.event_type", "_e.zone_id")
+        .groupBy("request_id", "anonymous")
+        .agg(F.min_by("event", "delivery").alias("first"), F.count("*").alias("deliveries"))
+    )
+    counted = deliveries.select(
+        "first.*", F.when(F.col("request_id").isNull(), F.col("deliveries")).otherwise(1).alias("events")
     )
-    anonymous = ev.where(F.col("request_id").isNull()).select("event_ts", "event_type", "zone_id")
-    return price(window_counts(first.unionByName(anonymous), cfg), cfg)
+    return price(window_counts(counted, cfg, weight="events"), cfg)

@@ -22,24 +22,33 @@ from zonepulse.schemas import EVENT_FIELDS, RECORD_KEY
 LANDED_COLUMNS = RECORD_KEY + ("broker_time",) + EVENT_FIELDS + ("event_ts",)
 
 
-def land_events(raw: DataFrame, path: str, quarantine_path: str | None = None) -> None:
-    """Decode raw records and store them by arrival day; a rerun replaces the days it covers."""
-    decoded = decode_events(raw, keep=RECORD_KEY + ("broker_time",))
+def land_events(raw: DataFrame, path: str, quarantine_path: str | None = None, load: str = "all") -> None:
+    """Decode raw records and store them by arrival day and ``load``.
+
+    ``load`` names a delivery, such as the hour or the files it covers.  A rerun
+    replaces what the same load stored for the days it covers; other loads of
+    those days stay, so a day can be landed in parts.
+    """
+    _store_by_day(decode_events(raw, keep=RECORD_KEY + ("broker_time",)), path, load)
+    if quarantine_path:
+        write_rejects_by_day(raw, quarantine_path, load)
+
+
+def write_rejects_by_day(raw: DataFrame, path: str, load: str = "all") -> None:
+    """Store unreadable records by arrival day and load, replaced as in :func:`land_events`."""
+    _store_by_day(rejects(raw), path, load)
+
+
+def _store_by_day(rows: DataFrame, path: str, load: str) -> None:
+    """Replace the days of ``load`` that ``rows`` cover, each in files of even size."""
     (
-        decoded.withColumn("arrival_day", utc_day(F.col("broker_time")))
+        rows.withColumns({"arrival_day": utc_day(F.col("broker_time")), "load": F.lit(load)})
+        .hint("rebalance", "arrival_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("arrival_day")
+        .partitionBy("arrival_day", "load")
         .parquet(path)
     )
-    if quarantine_path:
-        write_rejects_by_day(raw, quarantine_path)
-
-
-def write_rejects_by_day(raw: DataFrame, path: str) -> None:
-    """Store unreadable records by arrival day; a rerun replaces the days it covers."""
-    bad = rejects(raw).withColumn("arrival_day", utc_day(F.col("broker_time")))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

@@ -17,10 +17,12 @@ def write_results_by_day(rows: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite deletes and rewrites only the day directories
     present in ``rows``; other days are left alone, so a backfill of any
-    range can be rerun without duplicating rows.
+    range can be rerun without duplicating rows.  Rows are gathered by day first,
+    so a day has a few files of even size and not one from each task.
     """
     (
         rows.select(*RESULT_COLUMNS, utc_day(F.col("window_start")).alias("day"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
