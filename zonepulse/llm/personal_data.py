@@ -80,7 +80,8 @@ def passes_luhn(digits: str) -> bool:
 def fixed_forms(text: str) -> list[Span]:
     found = emails(text)
     for m in IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+        if all(len(x) <= 3 and int(x) <= 255 for x in parts):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
