@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ride_messages", "surge_log", "legacy_log_lines")
+TABLES = ("ride_messages", "ride_archive", "surge_log", "legacy_log_lines")
 
 
 def data_dir(sf: str) -> str:

@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) that states what several jobs return.
 
 Each constant is one query over the landed tables registered as views under
-their own names (ride_messages, surge_log, legacy_log_lines).  The test
+their own names (ride_messages, ride_archive, surge_log, legacy_log_lines).  The test
 suite runs them in DuckDB and compares with the Spark jobs.  Times come out as
 naive UTC timestamps.
 """
@@ -660,3 +660,63 @@ keyed AS (
   FROM per_run GROUP BY ALL)
 SELECT *, first_demand = last_demand AND first_supply = last_supply AS agree
 FROM keyed WHERE runs > 1"""
+
+
+# A request costs what its zone's newest window that ended by then cost.
+RIDE_QUOTES_SQL = SURGE_ROWS + """,
+requests AS (
+  SELECT *, coalesce(zone_id, '') AS z, zone_id IS NULL AS no_zone
+  FROM events WHERE event_type = 'ride_request' AND event_ts IS NOT NULL),
+finished AS (SELECT *, coalesce(zone_id, '') AS z, zone_id IS NULL AS no_zone FROM priced_5)
+SELECT r.topic, r.kafka_partition, r.kafka_offset, r.request_id, r.rider_id, r.zone_id, r.event_ts,
+       f.window_start AS priced_window, coalesce(f.surge_multiplier, 1.0) AS surge_multiplier,
+       coalesce(f.is_hotspot, false) AS is_hotspot
+FROM requests r ASOF LEFT JOIN finished f
+  ON r.z = f.z AND r.no_zone = f.no_zone AND r.event_ts >= f.window_end"""
+
+# Drop-off cells are counted in steps of 0.01 degrees from the grid's corner.
+TRIP_FLOWS_SQL = "WITH " + _DECODE + """,
+steps AS (
+  SELECT event_ts::DATE AS day, zone_id,
+         round(dropoff_lat * 1000000) - 40745000 AS up, round(dropoff_lon * 1000000) + 73985000 AS along
+  FROM events WHERE event_type = 'ride_request' AND event_ts IS NOT NULL),
+flows AS (
+  SELECT day, zone_id,
+         CASE WHEN up >= 0 AND up < 50000 AND along >= 0 AND along < 50000
+              THEN 'ZONE-' || chr(65 + floor(up / 10000)::INTEGER) || (floor(along / 10000)::INTEGER + 1) END
+           AS dropoff_zone, count(*) AS requests
+  FROM steps GROUP BY ALL)
+SELECT *, requests / sum(requests) OVER (PARTITION BY day, zone_id) AS share FROM flows"""
+
+UNUSUAL_DEMAND_SQL = "WITH " + _DECODE + """,
+demand AS (
+  SELECT date_trunc('hour', event_ts) AS h, zone_id, count(*) AS n
+  FROM (SELECT event_ts, event_type, zone_id FROM events
+        UNION ALL SELECT timezone('UTC', event_ts), event_type, zone_id FROM ride_archive)
+  WHERE event_type = 'ride_request' GROUP BY ALL),
+hours AS (
+  SELECT h.t AS hour_start, 'ZONE-' || r.r || c.c AS zone_id
+  FROM generate_series(TIMESTAMP '2025-03-03', TIMESTAMP '2025-03-09 23:00', INTERVAL 1 HOUR) h(t),
+       (SELECT unnest(['A', 'B', 'C', 'D', 'E'])) r(r), generate_series(1, 5) c(c)),
+compared AS (
+  SELECT hour_start, hours.zone_id,
+         coalesce(sum(n) FILTER (WHERE h = hour_start), 0)::BIGINT AS demand_count,
+         coalesce(sum(n) FILTER (WHERE h < hour_start), 0) / 4 AS usual_demand
+  FROM hours LEFT JOIN demand
+    ON demand.zone_id = hours.zone_id
+   AND h IN (hour_start, hour_start - INTERVAL 7 DAY, hour_start - INTERVAL 14 DAY,
+             hour_start - INTERVAL 21 DAY, hour_start - INTERVAL 28 DAY)
+  GROUP BY ALL)
+SELECT *, (demand_count - usual_demand) ** 2 > 9 * greatest(usual_demand, 1) AS is_unusual FROM compared"""
+
+SURGE_AUDIT_SQL = SURGE_ROWS + "," + _REPLAY + """,
+streamed AS (
+  SELECT * FROM priced_updates
+  QUALIFY row_number() OVER (PARTITION BY window_start, zone_id ORDER BY batch_id DESC) = 1)
+SELECT f.window_start, f.zone_id, f.demand_count - coalesce(s.demand_count, 0) AS lost_demand,
+       f.supply_count - coalesce(s.supply_count, 0) AS lost_supply,
+       s.surge_multiplier AS streamed_multiplier, f.surge_multiplier AS full_multiplier,
+       coalesce(s.surge_multiplier > 2.0, false) <> f.is_hotspot AS hotspot_changed
+FROM priced_5 f LEFT JOIN streamed s
+  ON s.window_start = f.window_start AND s.zone_id IS NOT DISTINCT FROM f.zone_id
+WHERE s.batch_id IS NULL OR s.demand_count <> f.demand_count OR s.supply_count <> f.supply_count"""

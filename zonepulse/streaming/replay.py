@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.config import DEFAULT_PRICING, PricingConfig
 from zonepulse.functions.codec import decode_events
+from zonepulse.functions.pricing import is_hotspot, surge_multiplier
 from zonepulse.functions.timeutil import hour_start
 from zonepulse.operators.counting import PRICING_FIELDS, duration_micros, price, window_start_micros
 from zonepulse.schemas import RECORD_KEY
@@ -135,6 +136,36 @@ def stream_updates(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> Data
     return price(totals, cfg)
 
 
+def surge_audit(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
+    """Results that the stream left wrong because it dropped late events.
+
+    A window's last streamed row holds the total of all events that were kept, so one
+    aggregate over the hour groups gives both the streamed and the full result.
+    """
+    tagged, _ = replay_groups(raw, cfg)
+    kept = ~F.col("dropped")
+    both = tagged.groupBy("window_start", "zone_id").agg(
+        F.sum("d").alias("full_demand"),
+        F.sum("s").alias("full_supply"),
+        F.sum(F.when(kept, F.col("d")).otherwise(0)).alias("demand"),
+        F.sum(F.when(kept, F.col("s")).otherwise(0)).alias("supply"),
+        F.bool_or(kept).alias("streamed"),
+    )
+    full = surge_multiplier(F.col("full_demand"), F.col("full_supply"), cfg)
+    streamed = F.when(F.col("streamed"), surge_multiplier(F.col("demand"), F.col("supply"), cfg))
+    audited = both.select(
+        "window_start",
+        "zone_id",
+        (F.col("full_demand") - F.col("demand")).alias("lost_demand"),
+        (F.col("full_supply") - F.col("supply")).alias("lost_supply"),
+        streamed.alias("streamed_multiplier"),
+        full.alias("full_multiplier"),
+    )
+    was_hot = F.coalesce(is_hotspot(F.col("streamed_multiplier"), cfg), F.lit(False))
+    wrong = F.col("streamed_multiplier").isNull() | (F.col("lost_demand") > 0) | (F.col("lost_supply") > 0)
+    return audited.where(wrong).withColumn("hotspot_changed", was_hot != is_hotspot(F.col("full_multiplier"), cfg))
+
+
 def late_drops(raw: DataFrame, cfg: PricingConfig = DEFAULT_PRICING) -> DataFrame:
     """Every event dropped as too late, with the watermark that dropped it."""
     batches = hourly_batches(stored_hour_groups(raw, cfg), cfg)
