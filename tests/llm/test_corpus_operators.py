@@ -200,6 +200,14 @@ def test_class_model_beats_single_words_and_is_a_distribution(spark):
     assert per_token[0] > per_token[1] + 0.3
 
 
+def test_words_after_the_first_are_classed_by_their_neighbours(spark):
+    texts = sentences(random.Random(8), 300)
+    docs = documents(spark, texts)
+    rows = class_lm.perplexity(docs, F.col("doc_id") % 5 != 0, clustered_words=8, classes=8, chunk_tokens=900)
+    held_out = rows.filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (held_out[0] - held_out[1]) / held_out[2] > 0.3
+
+
 def test_exchange_finds_word_classes():
     draw = random.Random(9)
     stream = [w for t in sentences(draw, 400) for w in t.split()]

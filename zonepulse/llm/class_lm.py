@@ -1,18 +1,21 @@
 """Perplexity of texts under a class-based n-gram model (Brown et al., 1992).
 
 Each word belongs to a class.  The probability of a word is that of its class
-after the class before it, times that of the word within its class.  The most
-frequent words are put into classes by exchange clustering: one word after the
-other moves to the class where the class bigrams explain the training text best,
-until no move helps.  Rarer words are too sparse for that; words seen equally
-often, up to a factor of two, share a class.  Words never seen share the class of
-those seen once, half of whose probability they get.
+after the class before it, times that of the word within its class.  Classes are
+found by exchange clustering: words move to the class where the class bigrams
+explain the training text best.  The most frequent words start, one after the
+other.  Then every other word joins the class that suits its neighbours, all at
+once, and again in further passes as long as the training text gets likelier.
+Words seen once or twice are too sparse for that and have a class for each count.
+Words never seen share the class of those seen once, half of whose probability
+they get.
 
 Counting covers every training text and word.  Each task turns its texts into
 chunks: numbers into a chunk's own list of words.  The lists are counted, joined
 with the corpus counts and sent back to their chunks, so texts are tokenised
-once and no task holds the corpus vocabulary.  Only class bigrams of the
-clustered vocabulary, whose size is fixed, reach the driver.
+once and no task holds the words of the corpus.  What words have around them is
+summed up in tasks of some thousand words.  The driver gets class bigrams and two
+bytes for each clustered word: its class, which every task needs.
 
 Defined results: a null text is an empty one and consists of its end token;
 documents without an id are for training; repeated rows are trained on and scored
@@ -24,27 +27,29 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import saved
 
-#: Words that exchange clustering puts into classes, and how many classes.
+#: Words that are put into classes one after the other, before all others, and how many classes.
 CLUSTERED_WORDS = 1000
 CLASSES = 50
-#: Exchange passes over the clustered words, at most.
+#: Words seen less often have a class for each count.
+LEAST_SEEN = 3
+#: Exchange passes over the first words and over all others, at most.
 PASSES = 6
+#: Words whose neighbours are summed up together.
+BLOCK_WORDS = 2048
 #: Weight of the class frequencies in the class bigrams, in tokens.
 SMOOTHING = 20.0
 #: Tokens in a chunk.
 CHUNK_TOKENS = 1_000_000
-#: Classes by frequency: 2**i up to 2**(i + 1) occurrences.  Then comes the class of text ends.
-BANDS = 48
 
 CHUNKS = pa.schema(
     [("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
@@ -169,19 +174,20 @@ def _streams(row: dict, ends: int, end_place: int) -> tuple[np.ndarray, np.ndarr
     """Vocabulary place and training count of every token of a chunk, text ends included; where each text starts."""
     lengths = np.asarray(row["lengths"], np.int64)
     after = np.cumsum(lengths)
-    places = np.append(np.frombuffer(row["places"], np.int16), np.int16(end_place))
+    places = np.append(np.frombuffer(row["places"], np.int32), np.int32(end_place))
     seen = np.append(np.frombuffer(row["seen"], np.int64), ends)
     ids = np.insert(np.frombuffer(row["ids"], np.int32), after, len(places) - 1)
     return places[ids], seen[ids], after - lengths + np.arange(len(lengths))
 
 
-def _bigrams(ends: int, end_place: int):
+def _bigrams(classes: Broadcast, n: int, ends: int):
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, n = np.zeros((end_place + 1) ** 2, np.int64), end_place + 1
+        table, of = np.zeros(n * n, np.int64), classes.value
         for batch in batches:
             for row in batch.to_pylist():
-                places, _, starts = _streams(row, ends, end_place)
-                codes = np.r_[end_place, places[:-1]].astype(np.int64) * n + places
+                places, _, starts = _streams(row, ends, len(of) - 1)
+                own = of[places].astype(np.int64)
+                codes = np.r_[of[-1], own[:-1]] * n + own
                 learn = np.repeat(row["train"], np.diff(np.r_[starts, len(places)]))
                 table += np.bincount(codes[learn], minlength=n * n)
         found = np.flatnonzero(table)
@@ -190,14 +196,167 @@ def _bigrams(ends: int, end_place: int):
     return count_pairs
 
 
+def class_bigrams(coded: DataFrame, classes: Broadcast, n: int, ends: int) -> np.ndarray:
+    """How often each of ``n`` classes follows each, given the class of every vocabulary place."""
+    pairs = coded.mapInArrow(_bigrams(classes, n, ends), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs, table = pairs.toArrow(), np.zeros(n * n)
+    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    return table.reshape(n, n)
+
+
+def _neighbours(classes: Broadcast, first: Broadcast, n: int, ends: int):
+    """Per chunk and block of words: how often each class, or the word itself, is next to each word.
+
+    Codes of a word: the class after it, ``n`` and the class before it, or ``2 * n`` for itself.
+    """
+    width = 2 * n + 1
+
+    def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, others = classes.value, first.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                places, _, starts = _streams(row, ends, len(of) - 1)
+                own = of[places].astype(np.int64)
+                use = others[places] & np.repeat(row["train"], np.diff(np.r_[starts, len(places)]))
+                same = np.r_[False, places[1:] == places[:-1]]
+                before = np.where(same, 2 * n, n + np.r_[of[-1], own[:-1]])
+                after, last = np.r_[own[1:], 0], use & ~np.r_[same[1:], False]
+                at = places.astype(np.int64) * width
+                codes, counts = np.unique(np.r_[(at + before)[use], (at + after)[last]], return_counts=True)
+                blocks = codes // (width * BLOCK_WORDS)
+                cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
+                for start, stop in zip(cuts, np.r_[cuts[1:], len(codes)]):
+                    steps = np.diff(codes[start:stop], prepend=blocks[start] * width * BLOCK_WORDS).astype(np.int32)
+                    packed = pa.compress(steps.tobytes() + counts[start:stop].astype(np.int32).tobytes(), "zstd", asbytes=True)
+                    yield pa.record_batch(
+                        [pa.array([blocks[start]]), pa.array([stop - start]), pa.array([packed])], names=["block", "n", "codes"]
+                    )
+
+    return count_codes
+
+
+def _entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """Log-likelihood of the training text under class bigrams, but for a constant."""
+    return _entropy(table).sum() - _entropy(table.sum(0)).sum() - _entropy(table.sum(1)).sum()
+
+
+def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray, used: int) -> np.ndarray:
+    """The class among the first ``used`` that suits each word best while all others stay.
+
+    ``seen`` has the counts of each word's codes, ``own`` the class it is in.
+    """
+    n, f = len(table), _entropy
+    gain = np.zeros((len(seen), used))
+    totals = table.sum(1)[:used], table.sum(0)[:used]
+    inside = own < used
+    at = np.flatnonzero(inside), own[inside]
+    itself = seen[:, 2 * n]
+    sides = seen[:, :n], seen[:, n : 2 * n]
+    for side, cells, total in zip(sides, (table[:used].T, table[:, :used]), totals):
+        word, other = np.nonzero(side)
+        for start in range(0, len(word), 100_000):
+            w, d = word[start : start + 100_000], other[start : start + 100_000]
+            add = side[w, d]
+            without = cells[d].copy()
+            mine = np.flatnonzero(inside[w])
+            without[mine, own[w[mine]]] -= add[mine]
+            more = f(without + add[:, None]) - f(without)
+            within = np.flatnonzero(d < used)
+            more[within, d[within]] = 0  # a class after itself gets both sides at once, below
+            first = np.flatnonzero(np.diff(w, prepend=-1))
+            gain[w[first]] += np.add.reduceat(more, first)
+        add = side.sum(1) + itself
+        without = np.repeat(total[None, :], len(seen), 0)
+        without[at] -= add[at[0]]
+        gain -= f(without + add[:, None]) - f(without)
+    add = sides[0][:, :used] + sides[1][:, :used] + itself[:, None]
+    without = np.repeat(table.diagonal()[None, :used], len(seen), 0)
+    without[at] -= add[at]
+    gain += f(without + add) - f(without)
+    best = gain.argmax(1)
+    stay = at[0][gain[at] >= gain[at[0], best[at[0]]] - 1e-6]
+    best[stay] = own[stay]
+    return best
+
+
+def _moves(classes: Broadcast, table: np.ndarray, used: int):
+    """Classes of the words of each block, whose rows come one after the other; -1 for words not counted."""
+    width = 2 * len(table) + 1
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, seen = -1, np.zeros(BLOCK_WORDS * width)
+
+        def row() -> pa.RecordBatch:
+            counts = seen.reshape(BLOCK_WORDS, width)
+            words = np.flatnonzero(counts.any(1))
+            best = np.full(BLOCK_WORDS, -1, np.int16)
+            best[words] = best_classes(counts[words], classes.value[block * BLOCK_WORDS + words], table, used)
+            return pa.record_batch([pa.array([block]), pa.array([best.tobytes()])], names=["block", "classes"])
+
+        for batch in batches:
+            for number, n, codes in zip(*(batch[c].to_pylist() for c in ("block", "n", "codes"))):
+                if number != block:
+                    if block >= 0:
+                        yield row()
+                    block = number
+                    seen[:] = 0
+                steps, counts = np.frombuffer(pa.decompress(codes, 8 * n, "zstd", asbytes=True), np.int32).reshape(2, n)
+                seen[np.cumsum(steps, dtype=np.int64)] += counts
+        if block >= 0:
+            yield row()
+
+    return move
+
+
+def classes_of_places(coded: DataFrame, first: np.ndarray, words: int, start_with: int, classes: int, ends: int) -> tuple:
+    """Class of each vocabulary place, and the class bigrams.
+
+    Places are those of the ``words`` to cluster, of each smaller count and of text
+    ends; the latter two keep classes of their own.  ``first`` has the places of the
+    words to start with, at most ``start_with``.
+    """
+    send = coded.sparkSession.sparkContext.broadcast
+    start = np.r_[np.full(words, start_with), start_with + 1 + np.arange(LEAST_SEEN)].astype(np.int16)
+    start[first] = np.arange(len(first))
+    bigrams = class_bigrams(coded, send(start), start_with + 1 + LEAST_SEEN, ends)
+    of = exchange(bigrams, start_with, classes, PASSES)
+    n, used = of.max() + 1, min(classes, start_with)
+    table = np.zeros((n, n))
+    np.add.at(table, (of[:, None], of[None, :]), bigrams)
+    found, others = of[start].astype(np.int16), start == start_with
+    sent, sent_others = send(found), send(others)
+    for i in range(PASSES if others.any() else 0):
+        around = coded.mapInArrow(_neighbours(sent, sent_others, n, ends), "block bigint, n bigint, codes binary")
+        moved = around.repartition("block").sortWithinPartitions("block").mapInArrow(
+            _moves(sent, table, used), "block bigint, classes binary"
+        ).toArrow()
+        better = found.copy()
+        for block, best in zip(moved["block"].to_pylist(), moved["classes"].to_pylist()):
+            at, best = block * BLOCK_WORDS, np.frombuffer(best, np.int16)
+            part = better[at : min(at + BLOCK_WORDS, words)]
+            np.copyto(part, best[: len(part)], where=best[: len(part)] >= 0)
+        sent = send(better)
+        new = class_bigrams(coded, sent, n, ends)
+        if i and likelihood(new) <= likelihood(table):
+            break
+        found, table = better, new
+    return found, table
+
+
 SCORES = pa.schema(
     [("doc", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
      ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
 
 
-def _scores(model: Model, end_place: int, unseen_place: int):
+def _scores(sent: Broadcast, unseen_place: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        end_place = len(model.classes) - 1
         unseen = model.classes[unseen_place]
         for batch in batches:
             for row in batch.to_pylist():
@@ -219,8 +378,20 @@ def _scores(model: Model, end_place: int, unseen_place: int):
     return score
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows, those of a word one after the other, with the task and the word's number among its words to cluster."""
+    part, numbered = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        often = batch["seen"].to_numpy() >= LEAST_SEEN
+        numbers = numbered + np.cumsum(often & batch["first"].to_numpy(zero_copy_only=False))
+        numbered = int(numbers[-1]) if len(numbers) else numbered
+        yield batch.append_column("part", pa.array(np.full(len(numbers), part, np.int32))).append_column(
+            "number", pa.array(np.where(often, numbers - 1, -1))
+        )
+
+
 def coded_chunks(docs: DataFrame, train: Column, id_col: str, text_col: str, words: int, chunk_tokens: int) -> tuple:
-    """Chunks whose words have their training counts and vocabulary places, and the counts' totals."""
+    """Chunks whose words have their training counts and vocabulary places; the most frequent places; the counts' totals."""
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc"), F.coalesce(train, F.lit(True)).alias("train"),
         F.col(text_col).cast("binary").alias("text"),
@@ -231,33 +402,42 @@ def coded_chunks(docs: DataFrame, train: Column, id_col: str, text_col: str, wor
     )
     # a word has a row for each chunk at most, so counting over its rows keeps them where they are
     same = Window.partitionBy("word")
-    counted = saved(
+    counted = (
         listed.withColumn("seen", F.sum("n").over(same))
         .withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
-        .drop("n"),
+        .select("chunk", "pos", F.when(F.col("first"), F.col("word")).alias("word"), "seen", "first")
+    )
+    counted = saved(
+        counted.mapInArrow(_numbered, "chunk bigint, pos int, word binary, seen bigint, first boolean, part int, number bigint"),
         "lm-counts",
     )
     counts = counted.filter("first AND seen > 0")
-    ranked = [row["word"] for row in counts.orderBy(F.desc("seen"), "word").select("word").limit(words).collect()]
-    ranks = docs.sparkSession.createDataFrame([(bytes(w), i) for i, w in enumerate(ranked)], "word binary, rank int")
-    band = F.lit(words) + F.least(F.lit(BANDS - 1), F.floor(F.log2(F.greatest(F.lit(1), F.col("seen")) + 0.5)))
-    known = counted.join(F.broadcast(ranks), "word", "left").select(
-        "chunk", "pos", "seen", F.coalesce("rank", band).cast("smallint").alias("place")
+    parts = counted.groupBy("part").agg((F.max("number") + 1).alias("n")).orderBy("part").collect()
+    before = [0, *accumulate(row["n"] for row in parts)]
+    offsets = docs.sparkSession.createDataFrame(
+        [(row["part"], n) for row, n in zip(parts, before)], "part int, before bigint"
     )
+    rare = F.lit(before[-1] - 1) + F.greatest(F.lit(1), F.col("seen"))
+    known = counted.join(F.broadcast(offsets), "part").select(
+        "chunk", "pos", "word", "seen", "first",
+        F.when(F.col("number") >= 0, F.col("before") + F.col("number")).otherwise(rare).cast("int").alias("place"),
+    )
+    often = known.filter(F.col("first") & (F.col("seen") >= LEAST_SEEN))
+    most = [row["place"] for row in often.orderBy(F.desc("seen"), "word").select("place").limit(words).collect()]
 
     def arrays(key: tuple, table: pa.Table) -> pa.Table:
         w = table.sort_by("pos")
-        packed = [w["seen"].to_numpy().astype(np.int64).tobytes()], [w["place"].to_numpy().astype(np.int16).tobytes()]
+        packed = [w["seen"].to_numpy().astype(np.int64).tobytes()], [w["place"].to_numpy().astype(np.int32).tobytes()]
         return pa.table({"chunk": [key[0].as_py()], "seen": packed[0], "places": packed[1]})
 
-    by_chunk = known.groupBy("chunk").applyInArrow(arrays, "chunk bigint, seen binary, places binary")
+    by_chunk = known.select("chunk", "pos", "seen", "place").groupBy("chunk").applyInArrow(arrays, "chunk bigint, seen binary, places binary")
     empty = F.lit(b"")
     coded = chunks.drop("words", "counts").join(by_chunk, "chunk", "left").withColumns(
         {"seen": F.coalesce("seen", empty), "places": F.coalesce("places", empty)}
     )
     totals = counts.agg(F.sum("seen"), F.count("*")).first()
     texts = chunks.agg(F.sum(F.size(F.filter("train", lambda x: x)))).first()[0] or 0
-    return saved(coded, "lm-coded"), totals[0] or 0, totals[1], texts
+    return saved(coded, "lm-coded"), np.array(most, np.int64), before[-1], totals[0] or 0, totals[1], texts
 
 
 def perplexity(
@@ -270,19 +450,11 @@ def perplexity(
     training), train_tokens, base_score (log10 probability under single words, one
     added to each count), score (log10 probability under the class model).
     """
-    coded, words_seen, distinct, texts = coded_chunks(docs, train, id_col, text_col, clustered_words, chunk_tokens)
-    end_place = clustered_words + BANDS
-    pairs = coded.mapInArrow(_bigrams(texts, end_place), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = pairs.toArrow()
-    bigrams = np.zeros((end_place + 1) ** 2)
-    bigrams[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    bigrams = bigrams.reshape(end_place + 1, -1)
-    of = exchange(bigrams, clustered_words, classes, PASSES)
-    table = np.zeros((of.max() + 1, of.max() + 1))
-    np.add.at(table, (of[:, None], of[None, :]), bigrams)
-    steps, totals = class_steps(table, [of[clustered_words], of[end_place]])
+    coded, first, words, words_seen, distinct, texts = coded_chunks(docs, train, id_col, text_col, clustered_words, chunk_tokens)
+    of, table = classes_of_places(coded, first, words, clustered_words, classes, texts)
+    steps, totals = class_steps(table, [of[words], of[-1]])
     model = Model(of, steps, totals, words_seen + texts, distinct + (texts > 0), texts)
     return coded.mapInArrow(
-        _scores(model, end_place, clustered_words),
+        _scores(docs.sparkSession.sparkContext.broadcast(model), words),
         "doc bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
