@@ -22,7 +22,7 @@ import re
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.llm.tables import arrow_function, saved
@@ -42,6 +42,7 @@ FOUND = pa.struct(
     [("n_words", pa.int64()), ("hits", pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))),
      ("items", pa.list_(pa.string()))]
 )
+CLEANED = pa.struct([("text", pa.string()), ("kept", pa.bool_())])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -162,13 +163,17 @@ def automaton(items: list[tuple[str, str]], window: int) -> ItemAutomaton:
     return _ready[key]
 
 
+def block_count(items: DataFrame, text_col: str, block_bytes: int) -> int:
+    total = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(1, math.ceil(total / block_bytes))
+
+
 def item_blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterable[list[tuple[str, str]]]:
     """The items in blocks of about ``block_bytes``, one at a time."""
     items = items.filter(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text")
     )
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
+    blocks = block_count(items, "text", block_bytes)
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         yield sorted((row["item"], row["text"]) for row in part.collect())
@@ -185,12 +190,13 @@ def _each_block(
     return docs
 
 
-def find(
-    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text",
-    window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """One row per document: doc, n_words, hits (stretches of words, may touch) and items (ids, sorted)."""
+def _not_found() -> Column:
+    """What is found in a text not searched yet."""
+    return F.lit(None).cast("struct<n_words:bigint,hits:array<struct<first:bigint,after:bigint>>,items:array<string>>")
+
+
+def _searched(text: Column) -> Callable[[DataFrame, Callable[[], ItemAutomaton]], DataFrame]:
+    """Function that adds the leaks of a block in ``text`` to those in column ``found``."""
 
     def search(rows: DataFrame, items_of: Callable[[], ItemAutomaton]) -> DataFrame:
         @arrow_function(FOUND)
@@ -205,10 +211,19 @@ def find(
                 out.append((len(words), hits, sorted(ids)))
             return pa.array(out, FOUND)
 
-        return rows.withColumn("found", found("text", "found"))
+        return rows.withColumn("found", found(text, "found"))
+
+    return search
+
 
-    empty = F.lit(None).cast("struct<n_words:bigint,hits:array<struct<first:bigint,after:bigint>>,items:array<string>>")
-    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), empty.alias("found"))
+def find(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    item_id_col: str = "item_id", item_text_col: str = "text",
+    window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """One row per document: doc, n_words, hits (stretches of words, may touch) and items (ids, sorted)."""
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), _not_found().alias("found"))
+    search = _searched(F.col("text"))
     return _each_block(rows, items, item_id_col, item_text_col, block_bytes, search, window).select("doc", "found.*")
 
 
@@ -222,24 +237,58 @@ def _united(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without(text: str, hits: list[tuple[int, int]]) -> str:
+    """``text`` without these stretches of words."""
+    raw = text.encode()
+    at = [m.span() for m in WORD.finditer(raw)]
+    kept, free = [], 0
+    for first, after in hits:
+        kept.append(raw[free : at[first][0]])
+        free = at[after - 1][1]
+    return b"".join([*kept, raw[free:]]).decode()
+
+
+def mostly_leaked(hits: list[tuple[int, int]], n_words: int, coverage: float) -> bool:
+    return sum(after - first for first, after in hits) > coverage * n_words
+
+
 def cut(text: str, leaks: ItemAutomaton, coverage: float) -> str | None:
     """``text`` without leaked words, or None if they are more than ``coverage`` of it."""
     words = words_of(text)
     hits, _ = leaks.search(words)
-    if sum(after - first for first, after in hits) > coverage * len(words):
+    if mostly_leaked(hits, len(words), coverage):
         return None
     while hits:  # again, because what stood around a cut is now adjacent
-        raw = text.encode()
-        at = [m.span() for m in WORD.finditer(raw)]
-        kept, free = [], 0
-        for first, after in hits:
-            kept.append(raw[free : at[first][0]])
-            free = at[after - 1][1]
-        text = b"".join([*kept, raw[free:]]).decode()
+        text = without(text, hits)
         hits, _ = leaks.search(words_of(text))
     return text
 
 
+def _remove_by_blocks(rows: DataFrame, coverage: float, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """As ``cut`` does, with the leaks of all blocks taken together before each cut."""
+
+    def cleaned_up_to(limit: float):
+        @arrow_function(CLEANED)
+        def cleaned(texts: pa.Array, found: pa.Array) -> pa.Array:
+            out = []
+            for text, leaks in zip(texts.to_pylist(), found.to_pylist()):
+                hits = [(x["first"], x["after"]) for x in leaks["hits"]]
+                kept = not mostly_leaked(hits, leaks["n_words"], limit)
+                out.append((without(text, hits) if hits and kept else text, kept))
+            return pa.array(out, CLEANED)
+
+        return cleaned.asNondeterministic()
+
+    rows, limit = rows.withColumn("changed", F.lit(True)), coverage
+    while True:
+        found = search(rows.withColumn("found", _not_found()))
+        done = found.select("row", (F.size("found.hits") > 0).alias("changed"), cleaned_up_to(limit)("text", "found").alias("done"))
+        rows = saved(done.filter("done.kept").select("row", F.col("done.text").alias("text"), "changed"), "leaks-cut")
+        if rows.filter("changed").isEmpty():
+            return rows
+        limit = 1.0  # shares are those of the whole text
+
+
 def remove(
     docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
     item_text_col: str = "text", window: int = WINDOW_WORDS, coverage: float = COVERAGE,
@@ -251,17 +300,25 @@ def remove(
     """
 
     def clean(rows: DataFrame, items_of: Callable[[], ItemAutomaton]) -> DataFrame:
-        @arrow_function(pa.struct([("text", pa.string()), ("kept", pa.bool_())]))
+        @arrow_function(CLEANED)
         def cleaned(texts: pa.Array) -> pa.Array:
             leaks = items_of()
             out = [None if x is None else cut(x, leaks, coverage) for x in texts.to_pylist()]
             kept = [b is not None or a is None for a, b in zip(texts.to_pylist(), out)]
-            return pa.array(zip(out, kept), pa.struct([("text", pa.string()), ("kept", pa.bool_())]))
+            return pa.array(zip(out, kept), CLEANED)
 
         # marked as not repeatable, so that filtering does not search every text a second time
         done = rows.select("row", cleaned.asNondeterministic()("text").alias("done"))
         return done.filter("done.kept").select("row", F.col("done.text").alias("text"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    rows = _each_block(rows, items, item_id_col, item_text_col, block_bytes, clean, window)
+
+    def each_block(rows: DataFrame, apply: Callable[[DataFrame, Callable[[], ItemAutomaton]], DataFrame]) -> DataFrame:
+        return _each_block(rows, items, item_id_col, item_text_col, block_bytes, apply, window)
+
+    if block_count(items, item_text_col, block_bytes) == 1:
+        rows = each_block(rows, clean)
+    else:
+        search = _searched(F.when(F.col("changed"), F.col("text")))
+        rows = _remove_by_blocks(rows, coverage, lambda rows: each_block(rows, search))
     return rows.select(*(F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))
