@@ -24,7 +24,6 @@ from zonepulse.llm.tables import arrow_function
 #: Known sentences, normalised: identifier and pattern of the whole sentence.
 SENTENCES = {
     "copyright": r"(?:portions )?copyright .+|.* all rights reserved",
-    "mit-name": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and"
     r" associated documentation files .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or"
@@ -33,21 +32,18 @@ SENTENCES = {
     "no-liability": r"in no event shall the authors or copyright holders be liable .*",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is"
     r" hereby granted .*",
-    "apache-2-name": r"(?:this \w+ is )?(?:released|licensed|distributed) under the apache license version 2 0(?: the .*)?",
     "apache-2-terms": r"you may not use this file except in compliance with the license",
-    "apache-2-copy": r"you may obtain a copy of the license at .*",
+    "apache-2-copy": r"you may obtain a copy of the license at(?: .*)?",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
     "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products derived .*",
-    "gpl-3-name": r"(?:this \w+ is )?(?:released|licensed|distributed) under the gnu general public license version 3",
-    "gpl-2-name": r"(?:this \w+ is )?(?:released|licensed|distributed) under the gnu general public license version 2",
-    "gpl-3-later": r".* redistribute it and or modify it under the terms of the gnu general public license as published"
-    r" by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-2-later": r".* redistribute it and or modify it under the terms of the gnu general public license as published"
-    r" by the free software foundation either version 2 of the license or at your option any later version",
-    "cc-name": r"(?:this \w+ is )?(?:released|licensed) under (?:a )?(?:cc|creative commons) [a-z ]*[0-9 ]+(?:license)?",
-    "mpl-2-name": r"this source code form is subject to the terms of the mozilla public license v 2 0",
+    "unlicense": r".*free and unencumbered software released into the public domain",
+    "gnu-warranty": r".* is distributed in the hope that it will be useful but without any warranty .*",
+    "gnu-details": r"see the gnu (?:\w+ )?general public license for more details",
+    "gnu-copy": r"(?:if not see .*|you should have received a copy of the gnu (?:\w+ )?general public license .*)",
+    "mpl-copy": r"if a copy of the mpl was not distributed with this file you can obtain one at .*",
+    "cc-copy": r"to view a copy of this license visit .*",
 }
 #: Licences and the sentences that make them, in the order in which they are tried.
 RULES = (
@@ -55,22 +51,52 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice", "as-is", "no-liability")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-2-name", "apache-2-terms", "apache-2-copy")),
-    ("Apache-2.0", ("apache-2-name",)),
-    ("MIT", ("mit-name",)),
     ("ISC", ("isc-grant",)),
-    ("GPL-3.0-or-later", ("gpl-3-later",)),
-    ("GPL-2.0-or-later", ("gpl-2-later",)),
-    ("GPL-3.0-only", ("gpl-3-name",)),
-    ("GPL-2.0-only", ("gpl-2-name",)),
-    ("MPL-2.0", ("mpl-2-name",)),
+    ("Unlicense", ("unlicense",)),
 )
+#: What comes before the name of a licence in a sentence that puts something under it.
+UNDER = (
+    r"(?:.* )?(?:(?:licen[sc]ed|released|distributed|available|provided|published|covered|modify it)(?: \w+){0,2}? under"
+    r"|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+)
+LICENSE = r"(?: public)?(?: licen[sc]e)?"
+VERSION = r"(?: licen[sc]e)?(?: version| v)? ?v?"
+#: Licences by name, normalised: identifier of the sentence, licence and pattern of the name.
+NAMED = (
+    ("mit-name", "MIT", r"(?:mit|expat)(?: x11)? licen[sc]e|mit$"),
+    ("apache-2-name", "Apache-2.0", rf"apache(?: software)?{VERSION}2(?: 0)?"),
+    ("apache-1-name", "Apache-1.1", rf"apache(?: software)?{VERSION}1 1"),
+    ("bsd-3-name", "BSD-3-Clause", r"(?:(?:new|modified|revised|(?:3|three) clause) bsd|bsd (?:3|three) clause)"),
+    ("bsd-2-name", "BSD-2-Clause", r"(?:(?:simplified|(?:2|two) clause) bsd|freebsd|bsd (?:2|two) clause)"),
+    ("isc-name", "ISC", r"isc(?= licen[sc]e|$)"),
+    ("mpl-2-name", "MPL-2.0", rf"(?:mozilla public|mpl){VERSION}2(?: 0)?"),
+    ("mpl-1-name", "MPL-1.1", rf"(?:mozilla public|mpl){VERSION}1 1"),
+    ("epl-2-name", "EPL-2.0", rf"(?:eclipse public|epl){VERSION}2(?: 0)?"),
+    ("epl-1-name", "EPL-1.0", rf"(?:eclipse public|epl){VERSION}1(?: 0)?"),
+    ("boost-name", "BSL-1.0", r"boost software licen[sc]e"),
+    ("zlib-name", "Zlib", r"zlib(?= licen[sc]e|$)"),
+    ("unlicense-name", "Unlicense", r"unlicense"),
+    ("cc0-name", "CC0-1.0", r"(?:creative commons )?(?:cc0|cc zero|zero)(?: v?1 0)?"),
+)
+#: GNU licences differ by kind, version and whether later versions may be chosen.
+GNU = re.compile(
+    UNDER + r"(?:gnu )?(?:(affero |lesser |library )?general public licen[sc]e|([al]?)gpl)(?: licen[sc]e)?"
+    r"(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?([123])(?: ([01])(?!\w))?(?!\w)(.*)"
+)
+GNU_KINDS = {"affero ": "AGPL", "a": "AGPL", "lesser ": "LGPL", "library ": "LGPL", "l": "LGPL"}
 #: Creative Commons licences differ by the elements in their name.
-CREATIVE_COMMONS = {"attribution": "BY", "noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND"}
+CC = re.compile(UNDER + r"((?:cc|creative commons) (?:[a-z]+ )+?[1-4] [05])(?!\w).*")
+CREATIVE_COMMONS = {
+    "attribution": "BY", "noncommercial": "NC", "commercial": "NC", "sharealike": "SA", "alike": "SA",
+    "noderivatives": "ND", "noderivs": "ND", "derivatives": "ND", "derivs": "ND",
+}
 
 PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
-SPEAKS = re.compile(r"licen[sc]|copyright|redistribut|permission|liable|warrant|rights reserved|compliance", re.I)
-SENTENCE_END = re.compile(r"[.!?;:]+(?=\s|$)|\n\s*\n")
+PATTERNS += [("gnu-name", GNU), ("cc-name", CC)]
+PATTERNS += [(name, re.compile(rf"{UNDER}(?:{pattern}){LICENSE}(?!\w).*")) for name, _, pattern in NAMED]
+BY_NAME = {name: license_name for name, license_name, _ in NAMED}
+SPEAKS = re.compile(r"licen[sc]|copyright|redistribut|permission|liable|warrant|rights reserved|compliance|unencumbered software|modify it under|subject to the terms|(?:released|available|distributed|published) under", re.I)
+SENTENCE_END = re.compile(r"(?<!\b[vV])[.!?;:]+(?=\s|$)|\n\s*\n")
 NOT_WORD = re.compile(r"[\W_]+")
 
 RESULT = pa.struct(
@@ -104,8 +130,13 @@ def speaking_sentences(text: str) -> Iterator[str]:
         yield text[start : end.start() if end else free]
 
 
-def creative_commons(name: str) -> str:
-    words = name.split()
+def gnu(sentence: str) -> str:
+    kind, short, major, minor, rest = GNU.fullmatch(sentence).groups()
+    return f"{GNU_KINDS.get(kind or short, 'GPL')}-{major}.{minor or 0}-{'or-later' if 'later' in rest.split() else 'only'}"
+
+
+def creative_commons(sentence: str) -> str:
+    words = CC.fullmatch(sentence)[1].split()
     version = ".".join(w for w in words if w.isdigit())
     parts = [CREATIVE_COMMONS.get(w, w.upper()) for w in words]
     return "-".join(["CC", *(p for p in ("BY", "NC", "ND", "SA") if p in parts), *([version] if version else [])])
@@ -119,6 +150,10 @@ def licenses(found: list[tuple[str, str]]) -> list[str]:
         step = 1
         if names[i] == "cc-name":
             out.append(creative_commons(plain[i]))
+        elif names[i] == "gnu-name":
+            out.append(gnu(plain[i]))
+        elif names[i] in BY_NAME:
+            out.append(BY_NAME[names[i]])
         for license_name, rule in RULES:
             if tuple(names[i : i + len(rule)]) == rule:
                 out.append(license_name)
