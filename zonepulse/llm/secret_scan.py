@@ -33,8 +33,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that may be keys: long, with letters and digits.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Runs that may be keys.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LETTER = re.compile(r"[A-Za-z]")
 #: Digests in hexadecimal by their usual lengths, and identifiers with a fixed form (UUID).
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
@@ -42,6 +43,9 @@ KNOWN = re.compile(
 )
 #: A run with fewer characters per token is random.
 CHARS_PER_TOKEN = 2.0
+#: Runs with fewer characters than this are held to a stricter limit, as more words come close to the other.
+LONG_RUN = 20
+SHORT_CHARS_PER_TOKEN = 1.6
 #: How the vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -73,9 +77,13 @@ def random_runs(text: str, enc: tiktoken.Encoding, chars_per_token: float) -> li
     """Runs of key characters with few characters per token that are no known digest or identifier."""
     found = []
     for span, run in matches(RUN, text, 3):
-        if run.isalpha() or run.isdigit() or not any(map(str.isdigit, run)) or KNOWN.fullmatch(run):
+        long = len(run) >= LONG_RUN
+        if run.isdigit() or KNOWN.fullmatch(run):
             continue
-        if len(run) < chars_per_token * len(enc.encode_ordinary(run)):
+        if not LETTER.search(run) and not (long and any(map(str.isdigit, run))):  # rules, dates, phone numbers
+            continue
+        limit = chars_per_token if long else min(chars_per_token, SHORT_CHARS_PER_TOKEN)
+        if len(run) < limit * len(enc.encode_ordinary(run)):
             found.append(span)
     return found
 
