@@ -172,7 +172,7 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int)
     """The items in blocks of about ``block_bytes``, one at a time."""
     items = items.filter(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text")
-    )
+    ).distinct()
     blocks = block_count(items, "text", block_bytes)
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
