@@ -22,11 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 from math import inf, isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +136,7 @@ def _audits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     current = None
     for batch in batches:
-        runs = pa.compute.run_end_encode(batch["conv"])
+        runs = pc.run_end_encode(batch["conv"])
         start = 0
         for conv, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             if held and conv != current:

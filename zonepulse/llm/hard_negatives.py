@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,11 +136,11 @@ def write_blocks(rows: DataFrame, block_rows: int) -> list[Block]:
     def zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch["file"].unique():
-                part = batch.filter(pa.compute.equal(batch["file"], file))
+                part = batch.filter(pc.equal(batch["file"], file))
                 vectors = matrix(part["vector"])
                 labels = part["label"].to_numpy()
                 columns = [[file.as_py()], [vectors.min(0)], [vectors.max(0)], [[labels.min(), labels.max()]],
-                           [pa.compute.sum(part["anchor"]).as_py()]]
+                           [pc.sum(part["anchor"]).as_py()]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(columns, (pa.string(), *[pa.list_(pa.int64())] * 3, pa.int64()))],
                     names=["file", "low", "high", "labels", "anchors"],
@@ -317,7 +318,7 @@ def mine(
         near = ranked(search(spark, own, seeking(NONE + 1 + 0 * anything, anything, True), positives), positives).toArrow()
         # an anchor that has enough positives only looks for better ones
         least = np.full((len(ids), 1), NONE + 1)
-        full = near.filter(pa.compute.equal(near["rank"], positives))
+        full = near.filter(pc.equal(near["rank"], positives))
         least[full["anchor"].to_numpy(), 0] = full["score"].to_numpy()
         mine_own = {b.path for b in own}
         far = seeking(least, anything, True)

@@ -18,6 +18,7 @@ from zonepulse.llm import (
     line_quality,
     personal_data,
     secret_scan,
+    shingle_join,
     simhash,
     source_mix,
     token_counts,
@@ -105,3 +106,10 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", token_counts.utf8_bytes(F.col("text")).alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def document_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shingles of every document and the smallest document among those that share most of them."""
+    return shingle_join.group(documents(spark, base_dir)).select(
+        F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
+    )
