@@ -52,6 +52,8 @@ BUCKET_BYTES = 128 << 20
 BLOCK = 64
 #: Shingles of a family that one task holds.
 FAMILY_SHINGLES = 8_000_000
+#: Size of the table of bits that tells which texts are surely in no family.
+FILTER_BITS = 1 << 23
 #: Sets of larger families that every task compares its own sets with at a time.
 PIVOTS = 256
 
@@ -319,6 +321,26 @@ def large_family_links(sets: DataFrame, percent: int) -> DataFrame:
         asked = saved(asked.unionByName(spark.createDataFrame(chosen.select(["id"]))), "compared-sets")
 
 
+def possibly_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` (a hash) no row of ``members`` has.
+
+    A table of bits, one for each remainder of the hash, is small enough for every
+    task whatever the tables' sizes, so what it excludes need not be shuffled to be joined.
+    """
+    bit = F.pmod(key, F.lit(FILTER_BITS))
+    bits = members.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
+    )
+    position = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("_bucket", F.bitmap_bucket_number(bit))
+        .join(F.broadcast(bits), "_bucket")
+        .where(F.getbit(byte, (position % 8).cast("int")) == 1)
+        .drop("_bucket", "_bits")
+    )
+
+
 def group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
     percent: int = PERCENT, bucket_bytes: int = BUCKET_BYTES, family_shingles: int = FAMILY_SHINGLES,
@@ -364,7 +386,7 @@ def group(
             yield pa.RecordBatch.from_arrays([batch["root"], batch["id"], *columns], names=["root", "id", "shingles", "size"])
 
     sets = saved(
-        joined(texts, members, ["doc", "text_hash"]).select("root", "id", "text")
+        joined(possibly_in(texts, members, "text_hash"), members, ["doc", "text_hash"]).select("root", "id", "text")
         .mapInArrow(packed, "root bigint, id bigint, shingles binary, size bigint"),
         "family-sets",
     )
