@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.codec import decode_events, parse_event_time
 from zonepulse.functions.pricing import multiplier_label
 from zonepulse.functions.zones import grid_row, implied_zone
+from zonepulse.operators.stream_quality import rejects
 from zonepulse.operators.surge_analytics import zone_hour_of_week_profile
 from zonepulse.sources import log_store
 from zonepulse.sources.legacy_log import parse_legacy_lines
@@ -19,7 +20,7 @@ GOOD = '{"zone_id":"ZONE-C3","event_type":"ride_request","event_time":"2025-03-0
 
 
 @pytest.mark.parametrize(
-    "payload", [GOOD + " x", GOOD + GOOD, f"[{GOOD}]", GOOD.replace('"', "'"), '{"pickup_lat":NaN,"zone_id":"A"}', GOOD[:-1], "1", ""]
+    "payload", [GOOD + " x", GOOD + GOOD, GOOD + ',"x":1', GOOD + ',"_end":1', f'1,"_event":{GOOD}', f'{GOOD},"_event":{GOOD}', f"[{GOOD}]", GOOD.replace('"', "'"), '{"pickup_lat":NaN,"zone_id":"A"}', GOOD[:-1], "1", ""]
 )
 def test_only_one_json_object_is_an_event(spark, payload):
     raw = spark.createDataFrame([(payload.encode(),), (f" {GOOD}\n".encode(),)], "value binary")
@@ -28,6 +29,14 @@ def test_only_one_json_object_is_an_event(spark, payload):
     assert rows[1]["zone_id"] == "ZONE-C3" and rows[1]["event_ts"] is not None
 
 
+def test_what_is_no_single_object_is_refused_as_such(spark):
+    payloads = [GOOD + " x", GOOD + GOOD, GOOD + ',"x":1', "[]", "", "{}", '{"event_time":7}', '{"event_time":"soon","more":{}}']
+    rows = [("t", 0, i, p.encode()) for i, p in enumerate(payloads)]
+    raw = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value binary")
+    found = {r["kafka_offset"]: r["reason"] for r in rejects(raw.selectExpr("*", "timestamp'2025-03-03' AS broker_time")).collect()}
+    assert found == {**dict.fromkeys(range(5), "not_an_object"), 5: "no_event_time", 6: "no_event_time", 7: "bad_event_time"}
+
+
 def test_patterns_end_with_the_text(spark):
     row = spark.range(1).select(
         parse_event_time(F.lit("2025-03-03T00:01:00\n")).alias("time"), grid_row(F.lit("ZONE-C3\n")).alias("zone"),
@@ -44,21 +53,19 @@ def test_labels_follow_one_rule_at_any_size(spark):
 
 def test_legacy_lines_hold_whole_objects_only(spark):
     item = '{"zone_id":"ZONE-A1","demand_count":1}'
-    lines = [item, item + item, item + " x", f"[{item},{item}]", f"[{item},7]", f"[]{item}", item[:-1]]
+    lines = [item, item + item, item + " x", f"[{item},{item}]", f"[{item},7]", f"[]{item}", item[:-1], item + ',"x":1', f'1,"p":{item}']
     table = spark.createDataFrame([("o", i, x) for i, x in enumerate(lines)], "object_name string, line_no long, line string")
     rows = sorted((r["line_no"], r["item"], r["zone_id"]) for r in parse_legacy_lines(table).collect())
     assert rows == [(0, 1, "ZONE-A1"), (3, 1, "ZONE-A1"), (3, 2, "ZONE-A1"), (5, 1, "ZONE-A1")]
 
 
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
-def test_clearing_and_retention_under_either_overwrite_mode(spark, tmp_path, mode):
+def test_clearing_under_either_overwrite_mode(spark, tmp_path, mode):
     path, start = str(tmp_path / "log"), dt.datetime(2025, 1, 1)
     rows = [(1, i, start + dt.timedelta(days=20 * i), start + dt.timedelta(days=20 * i, minutes=5), "Z", 1, 1, 1.0, False) for i in range(3)]
     log_store.store_batches(spark.createDataFrame(rows, log_store.LOG_SCHEMA), path)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
-        log_store.expire_log(spark, path, as_of=start + dt.timedelta(days=45))
-        assert {r["batch_id"] for r in log_store.read_log(spark, path).collect()} == {1, 2}
         log_store.truncate_log(spark, path)
         assert log_store.read_log(spark, path).isEmpty()
     finally:

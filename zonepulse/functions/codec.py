@@ -66,6 +66,24 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+def followed(text: Column, first: str, then: str) -> Column:
+    """``text`` as member ``first`` of an object, and a number after it as member ``then``.
+
+    If text is one whole JSON value, exactly these two members are found.
+    """
+    return F.concat(F.lit(f'{{"{first}":'), text, F.lit(f',"{then}":1}}'))
+
+
+def stands_alone(text: Column, wrapped: Column) -> Column:
+    """True if no JSON member or value follows the first one in ``text``, as :func:`followed` wrapped it.
+
+    Text in braces whose first closing brace is its last character is the common case
+    and needs no second look at the JSON.
+    """
+    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return F.when(flat, True).otherwise(F.size(F.json_object_keys(wrapped)) == 2)
+
+
 def is_decoded(df: DataFrame) -> bool:
     """True for an already decoded events table (typed fields and ``event_ts``, no payload)."""
     return "value" not in df.columns and {"event_ts", *EVENT_FIELDS} <= set(df.columns)
@@ -106,17 +124,17 @@ def decode_events(
         return raw.select(*cols)
     parse = set(wanted) | ({"event_time"} if with_ts else set())
     schema = event_schema(parse)
+    text = payload_text(F.col("value"))
     # The payload is parsed as a member that another one follows.  That one is only
-    # found if the payload is one whole JSON value with nothing after it.
+    # found if the payload is one whole JSON value.
     wrapper = T.StructType([T.StructField("_event", schema), T.StructField("_end", T.IntegerType())])
-    wrapped = F.concat(F.lit('{"_event":'), payload_text(F.col("value")), F.lit(',"_end":1}'))
-    parsed = F.from_json(wrapped, wrapper, _STRICT)
+    wrapped = followed(text, "_event", "_end")
+    parsed = F.when(stands_alone(text, wrapped), F.from_json(wrapped, wrapper, _STRICT))
     carry = [F.col(c) for c in dict.fromkeys(tuple(keep) + ("value",))]
     if schema.fields:
         staged = raw.select(*carry, F.inline(F.array(parsed)))
     else:
         staged = raw.select(*carry)
-    text = payload_text(F.col("value"))
 
     def member(name: str) -> Column:
         return F.when(F.col("_end") == 1, F.col(f"_event.{name}"))

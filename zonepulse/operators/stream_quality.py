@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.config import DEFAULT_GRID, LIFECYCLE_TYPES, GridConfig
-from zonepulse.functions.codec import decode_events, payload_text
+from zonepulse.functions.codec import decode_events, followed, payload_text, stands_alone
 from zonepulse.functions.timeutil import hour_start, utc_day
 from zonepulse.functions.zones import cell_edges, exact, grid_col, grid_row, implied_zone, on_grid
 from zonepulse.schemas import RECORD_KEY
@@ -28,9 +28,11 @@ def rejects(raw: DataFrame) -> DataFrame:
     text = payload_text(F.col("value"))
     v = F.try_parse_json(text)
     shape = F.schema_of_variant(v)
+    alone = stands_alone(text, followed(text, "_event", "_end"))
+    is_object = F.coalesce(shape.startswith("OBJECT") & alone, F.lit(False))
     member = F.schema_of_variant(F.try_variant_get(v, "$.event_time", "variant"))
     reason = (
-        F.when(F.col("value").isNull() | ~F.coalesce(shape.startswith("OBJECT"), F.lit(False)), "not_an_object")
+        F.when(F.col("value").isNull() | ~is_object, "not_an_object")
         .when(F.coalesce(member != F.lit("STRING"), F.lit(True)), "no_event_time")
         .otherwise("bad_event_time")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonepulse.functions.codec import followed, stands_alone
+
 _ITEM = (
     "struct<window_start:string,window_end:string,zone_id:string,demand_count:bigint,"
     "supply_count:bigint,surge_multiplier:double,is_hotspot:boolean>"
@@ -31,13 +33,14 @@ def _items(text: Column) -> Column:
     The text is parsed as a member that another one follows, which is only found
     if nothing stands after the text's own value.
     """
-    v = F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit(',"end":1}')))
+    wrapped = followed(text, "p", "end")
+    v = F.try_parse_json(wrapped)
     one = F.try_variant_get(v, "$.p", _ITEM)
     parts = F.try_variant_get(v, "$.p", "array<variant>")
     objects = F.forall(parts, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
     many = F.when(objects, F.try_variant_get(v, "$.p", f"array<{_ITEM}>"))
     items = F.when(one.isNotNull(), F.array(one)).otherwise(many)
-    return F.when(F.try_variant_get(v, "$.end", "int") == 1, items)
+    return F.when((F.try_variant_get(v, "$.end", "int") == 1) & stands_alone(text, wrapped), items)
 
 
 def parse_legacy_lines(lines: DataFrame) -> DataFrame:
