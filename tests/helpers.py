@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ride_messages", "ride_archive", "surge_log", "legacy_log_lines")
+TABLES = ("ride_messages", "ride_archive", "surge_log", "restart_log", "legacy_log_lines")
 
 
 def data_dir(sf: str) -> str:
@@ -41,6 +41,8 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 

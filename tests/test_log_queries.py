@@ -27,6 +27,7 @@ CASES = [
     (Q.log_run_overlap, R.LOG_RUN_OVERLAP_SQL),
     (Q.log_replayed_batches, R.LOG_REPLAYED_BATCHES_SQL),
     (Q.log_retention, R.LOG_RETENTION_SQL),
+    (Q.log_stitch, R.LOG_STITCH_SQL),
     (Q.log_truncate, R.LOG_TRUNCATE_SQL),
     (Q.stream_log_sink, R.STREAM_LOG_SINK_SQL),
     (Q.legacy_rows, R.LOG_LEGACY_READ_SQL),

@@ -231,18 +231,6 @@ def test_log_store_json_wire_format(spark, tmp_path, view_log):
     assert sorted(r.zone_id for r in back) == ["ZONE-A1", "ZONE-B2"] and back[0].run_id == 1
 
 
-def test_retention_is_idempotent(spark, tmp_path, view_log):
-    path = str(tmp_path / "rlog")
-    view_log.write.partitionBy("run_id", "batch_id").parquet(path)
-    as_of = T0 + dt.timedelta(days=30, minutes=5)
-    log_store.expire_log(spark, path, as_of)
-    once = sorted(log_store.read_log(spark, path).collect())
-    log_store.expire_log(spark, path, as_of)
-    assert sorted(log_store.read_log(spark, path).collect()) == once
-    assert {r.batch_id for r in once} == {1}
-
-
-
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 10_000)), min_size=1, max_size=200))
 def test_pricing_laws(spark, pairs):

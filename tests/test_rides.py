@@ -21,6 +21,9 @@ CASES = [
     (rides.ride_quotes, R.RIDE_QUOTES_SQL),
     (rides.trip_flows, R.TRIP_FLOWS_SQL),
     (rides.unusual_demand, R.UNUSUAL_DEMAND_SQL),
+    (rides.live_quotes, R.LIVE_QUOTES_SQL),
+    (rides.driver_shifts, R.DRIVER_SHIFTS_SQL),
+    (rides.surge_response, R.SURGE_RESPONSE_SQL),
     (stream_jobs.surge_audit, R.SURGE_AUDIT_SQL),
 ]
 

@@ -19,6 +19,7 @@ CASES = [
     (S.active_riders_exact, R.ACTIVE_RIDERS_EXACT_SQL),
     (S.zone_summary, R.ZONE_SUMMARY_SQL),
     (S.zone_hour_profile, R.ZONE_HOUR_PROFILE_SQL),
+    (S.zone_hour_of_week_profile, R.ZONE_HOUR_OF_WEEK_PROFILE_SQL),
     (S.tier_minutes, R.TIER_MINUTES_SQL),
     (S.hotspot_episodes, R.HOTSPOT_EPISODES_SQL),
     (S.hotspot_clusters, R.HOTSPOT_CLUSTERS_SQL),

@@ -58,6 +58,16 @@ def counted_events(raw: DataFrame, keep=()) -> DataFrame:
     return decode_events(raw, fields=PRICING_FIELDS, keep=keep)
 
 
+def with_archive(raw: DataFrame, archive: DataFrame) -> DataFrame:
+    """Events of the stream and the archive together, as pricing sees them.
+
+    Late events of the stream can fall into windows that the archive has too, so
+    both have to be counted as one table.
+    """
+    columns = ("event_ts", *PRICING_FIELDS)
+    return decode_events(raw, fields=PRICING_FIELDS, keep=()).select(*columns).unionByName(archive.select(*columns))
+
+
 def window_counts(
     events: DataFrame,
     cfg: PricingConfig = DEFAULT_PRICING,

@@ -48,6 +48,19 @@ def compact_log(log: DataFrame) -> DataFrame:
     return _last_per(log, ["window_start", "zone_id"])
 
 
+def stitch_runs(log: DataFrame) -> DataFrame:
+    """One history from runs that overlap: per (window_start, zone_id) the result of the run that counted most.
+
+    Runs that share a window counted the same traffic, and each can have missed part
+    of it, so their counts are never added up.  Equal sums go to the later run.
+    ``runs`` is how many runs logged the window.
+    """
+    final = _last_per(log, ["run_id", "window_start", "zone_id"])
+    fullest = F.max_by(_row(), F.struct(F.col("demand_count") + F.col("supply_count"), F.col("run_id")))
+    best = final.groupBy("window_start", "zone_id").agg(fullest.alias("_r"), F.count(F.lit(1)).alias("runs"))
+    return best.select("_r.*", "runs").drop("batch_id")
+
+
 def board_last(log: DataFrame) -> DataFrame:
     """Per zone, the row appended last (possibly a late revision of an old window)."""
     return _last_per(log, ["zone_id"])

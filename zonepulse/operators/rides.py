@@ -12,7 +12,7 @@ from zonepulse.config import DEFAULT_GRID, DEFAULT_PRICING, GridConfig, PricingC
 from zonepulse.functions.codec import decode_events
 from zonepulse.functions.timeutil import hour_start, utc_day
 from zonepulse.functions.zones import implied_zone, on_grid, zone_code
-from zonepulse.operators.counting import PRICING_FIELDS, surge_results, window_start_micros
+from zonepulse.operators.counting import surge_results, window_start_micros, with_archive
 from zonepulse.schemas import RECORD_KEY
 
 
@@ -76,8 +76,7 @@ def unusual_demand(
     """
     start = dt.datetime.combine(first_day, dt.time())
     end = start + dt.timedelta(days=days)
-    columns = ("event_ts", *PRICING_FIELDS)
-    events = decode_events(raw, fields=PRICING_FIELDS, keep=()).select(*columns).unionByName(archive.select(*columns))
+    events = with_archive(raw, archive)
 
     def instant(t: dt.datetime):
         return F.lit(f"{t.isoformat()}Z").cast("timestamp")

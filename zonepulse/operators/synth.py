@@ -184,6 +184,7 @@ def inject_late(
 def inject_duplicates(
     records: DataFrame,
     order: list[Column],
+    key: list[str],
     share: float = 0.05,
     lookback: int = 20,
     seed: int = 42,
@@ -195,26 +196,25 @@ def inject_duplicates(
     of a position 1..lookback earlier that was not itself replaced, chosen
     uniformly.  Whether a position is replaced is a pure function of (seed,
     position), so each row finds its candidates without looking at other
-    rows; the chosen value then comes from an equi-join on position.  The row
-    count is unchanged.  Adds ``position`` and ``source_position``.
+    rows.  The row count is unchanged.  Adds ``position`` and ``source_position``.
+
+    Only the columns of ``key`` (unique) and ``order`` are numbered and matched.  The
+    values are moved once, each to the positions that use it.
     """
 
     def replaced(p: Column) -> Column:
         return (p >= F.lit(lookback)) & (uniform(seed, "dup", p) < F.lit(share))
 
-    numbered = with_position(records, order, "position", start=0)
+    others = [c for c in records.columns if c != "value"]
+    numbered = with_position(records.select(others), order, "position", start=0)
     p = F.col("position")
     candidates = F.filter(F.sequence(p - F.lit(lookback), p - F.lit(1)), lambda q: ~replaced(q))
     n = F.size(candidates)
     pick = F.element_at(candidates, (F.floor(uniform(seed, "source", p) * n) + 1).cast("int"))
-    chosen = numbered.withColumn(
-        "source_position",
-        F.when(replaced(p) & (p >= F.lit(lookback)) & (n > 0), pick).otherwise(p),
-    )
-    copies = chosen.where(F.col("source_position") != p)
-    sources = numbered.select(F.col("position").alias("_src"), F.col("value").alias("_src_value"))
-    filled = copies.join(sources, F.col("source_position") == F.col("_src")).select(
-        *[F.col(c) for c in chosen.columns if c != "value"], F.col("_src_value").alias("value")
-    )
-    kept = chosen.where(F.col("source_position") == p)
-    return kept.unionByName(filled)
+    chosen = numbered.withColumn("source_position", F.when(replaced(p) & (n > 0), pick).otherwise(p))
+    own = F.struct(*key)
+    sources = numbered.select(p.alias("_position"), own.alias("_source"))
+    copies = chosen.where(F.col("source_position") != p).join(sources, F.col("source_position") == F.col("_position"))
+    used = chosen.where(F.col("source_position") == p).withColumn("_source", own).unionByName(copies.drop("_position"))
+    values = records.select(own.alias("_key"), "value")
+    return used.join(values, F.col("_source") == F.col("_key")).drop("_source", "_key")

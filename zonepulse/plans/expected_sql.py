@@ -50,14 +50,14 @@ events AS (
 )"""
 
 
-def _windowed(minutes: int) -> str:
+def _windowed(minutes: int, source: str = "events") -> str:
     return rf"""
 counts_{minutes} AS (
   SELECT time_bucket(INTERVAL {minutes} MINUTE, event_ts, TIMESTAMP '1970-01-01') AS window_start,
          zone_id,
          count(*) FILTER (WHERE event_type = 'ride_request') AS demand_count,
          count(*) FILTER (WHERE event_type = 'driver_available') AS supply_count
-  FROM events WHERE event_ts IS NOT NULL
+  FROM {source} WHERE event_ts IS NOT NULL
   GROUP BY ALL
 )"""
 
@@ -79,6 +79,14 @@ priced_{minutes} AS (
 
 SURGE_ROWS = "WITH " + _DECODE + "," + _windowed(5) + "," + _priced(5)
 
+# Surge rows over the stream and the archive counted together.
+_WITH_ARCHIVE = "WITH " + _DECODE + """,
+both_tables AS (
+  SELECT event_ts, event_type, zone_id FROM events
+  UNION ALL SELECT timezone('UTC', event_ts), event_type, zone_id FROM ride_archive),""" + (
+    _windowed(5, "both_tables") + "," + _priced(5)
+)
+
 DECODED_MESSAGES_SQL = "WITH " + _DECODE + """
 SELECT topic, kafka_partition, kafka_offset, request_id, rider_id, driver_id, event_type,
        pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, zone_id, event_time, event_ts
@@ -452,7 +460,7 @@ SELECT zone_id, hour(window_start)::INTEGER AS hour_of_day, count(*) AS windows,
        sum(demand_count)::BIGINT AS demand_count, sum(supply_count)::BIGINT AS supply_count
 FROM priced_5 GROUP BY ALL"""
 
-ZONE_HOUR_OF_WEEK_PROFILE_SQL = SURGE_ROWS + """
+ZONE_HOUR_OF_WEEK_PROFILE_SQL = _WITH_ARCHIVE + """
 SELECT zone_id, ((isodow(window_start) - 1) * 24 + hour(window_start))::INTEGER AS hour_of_week, count(*) AS windows,
        avg(surge_multiplier) AS mean_multiplier, avg(is_hotspot::DOUBLE) AS hotspot_share
 FROM priced_5 GROUP BY ALL"""
@@ -720,3 +728,83 @@ SELECT f.window_start, f.zone_id, f.demand_count - coalesce(s.demand_count, 0) A
 FROM priced_5 f LEFT JOIN streamed s
   ON s.window_start = f.window_start AND s.zone_id IS NOT DISTINCT FROM f.zone_id
 WHERE s.batch_id IS NULL OR s.demand_count <> f.demand_count OR s.supply_count <> f.supply_count"""
+
+LIVE_QUOTES_SQL = SURGE_ROWS + """,
+timed AS (
+  SELECT *, coalesce(zone_id, '') AS z, zone_id IS NULL AS no_zone,
+         time_bucket(INTERVAL 5 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS w
+  FROM events WHERE event_ts IS NOT NULL),
+requests AS (SELECT * FROM timed WHERE event_type = 'ride_request'),
+earlier AS (
+  SELECT r.topic, r.kafka_partition, r.kafka_offset, e.w,
+         count(*) FILTER (WHERE e.event_type = 'ride_request') AS d,
+         count(*) FILTER (WHERE e.event_type = 'driver_available') AS s
+  FROM requests r JOIN timed e
+    ON e.z = r.z AND e.no_zone = r.no_zone AND e.broker_time <= r.broker_time AND e.w < r.w
+  GROUP BY ALL),
+known AS (
+  SELECT * FROM earlier
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY w DESC) = 1),
+final AS (SELECT *, coalesce(zone_id, '') AS z, zone_id IS NULL AS no_zone FROM priced_5)
+SELECT r.topic, r.kafka_partition, r.kafka_offset, r.request_id, r.zone_id, r.event_ts, k.w AS quoted_window,
+       CASE WHEN k.d > k.s THEN least(k.d::DOUBLE / greatest(k.s, 1), 5.0) ELSE 1.0 END AS quoted_multiplier,
+       f.window_start AS final_window, coalesce(f.surge_multiplier, 1.0) AS final_multiplier
+FROM requests r
+LEFT JOIN known k USING (topic, kafka_partition, kafka_offset)
+ASOF LEFT JOIN final f ON r.z = f.z AND r.no_zone = f.no_zone AND r.event_ts >= f.window_end"""
+
+DRIVER_SHIFTS_SQL = "WITH " + _DECODE + """,
+steps AS (
+  SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY driver_id ORDER BY event_ts) > INTERVAL 2 HOUR, true)
+    AS begins
+  FROM events WHERE driver_id IS NOT NULL AND event_ts IS NOT NULL),
+shifts AS (
+  SELECT *, sum(begins::INTEGER) OVER (PARTITION BY driver_id ORDER BY event_ts) AS shift FROM steps)
+SELECT driver_id, min(event_ts) AS shift_start, max(event_ts) AS shift_end,
+       coalesce(list_sort(list(DISTINCT zone_id) FILTER (WHERE zone_id IS NOT NULL)), []) AS zones,
+       count(DISTINCT request_id) FILTER (WHERE event_type = 'ride_completed') AS rides
+FROM shifts GROUP BY driver_id, shift"""
+
+# Exact counts, which the sketches come close to.
+ACTIVE_PEOPLE_SQL = "WITH " + _DECODE + """,
+seen AS (
+  SELECT DISTINCT date_trunc('hour', event_ts) AS h, zone_id,
+         CASE WHEN event_type = 'ride_request' THEN rider_id END AS rider,
+         CASE WHEN event_type = 'driver_available' THEN driver_id END AS driver
+  FROM events WHERE event_ts IS NOT NULL)
+SELECT h + to_hours(later::INTEGER) AS as_of, zone_id, count(DISTINCT rider) AS riders, count(DISTINCT driver) AS drivers
+FROM seen, generate_series(1, 24) later(later) GROUP BY ALL"""
+
+LOG_STITCH_SQL = """
+WITH revisions AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id, window_start, zone_id ORDER BY batch_id DESC, demand_count DESC, supply_count DESC) AS newest
+  FROM restart_log),
+final AS (SELECT *, count(*) OVER (PARTITION BY window_start, zone_id) AS runs FROM revisions WHERE newest = 1)
+SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end, zone_id, demand_count,
+       supply_count, surge_multiplier, is_hotspot, run_id, runs
+FROM final
+QUALIFY row_number() OVER (PARTITION BY window_start, zone_id ORDER BY demand_count + supply_count DESC, run_id DESC) = 1"""
+
+SURGE_RESPONSE_SQL = _WITH_ARCHIVE + """,
+zones AS (SELECT 'ZONE-' || r || c AS zone_id FROM (SELECT unnest(['A', 'B', 'C', 'D', 'E'])) r(r), generate_series(1, 5) c(c)),
+every AS (
+  SELECT zones.zone_id, t.t, coalesce(demand_count, 0) AS d, coalesce(supply_count, 0) AS s, coalesce(is_hotspot, false) AS hot
+  FROM zones CROSS JOIN generate_series(TIMESTAMP '2025-02-03', TIMESTAMP '2025-03-09 23:55', INTERVAL 5 MINUTE) t(t)
+  LEFT JOIN priced_5 p ON p.zone_id = zones.zone_id AND p.window_start = t.t),
+marked AS (
+  SELECT *, hot AND NOT coalesce(lag(hot) OVER (PARTITION BY zone_id ORDER BY t), false) AS start FROM every),
+others AS (
+  SELECT a.zone_id, a.t, avg(b.d) AS ud, avg(b.s) AS us
+  FROM every a JOIN every b ON a.zone_id = b.zone_id AND a.t <> b.t AND (epoch(a.t)::BIGINT - epoch(b.t)::BIGINT) % 604800 = 0
+  GROUP BY ALL),
+steps AS (SELECT zone_id, k::INTEGER AS windows_after FROM zones, generate_series(-6, 12) k(k)),
+around AS (
+  SELECT m.zone_id, k::INTEGER AS windows_after, e.d, e.s, ud, us
+  FROM marked m CROSS JOIN generate_series(-6, 12) k(k)
+  JOIN every e ON e.zone_id = m.zone_id AND e.t = m.t + to_minutes(5 * k::INTEGER)
+  JOIN others o ON o.zone_id = e.zone_id AND o.t = e.t
+  WHERE m.start)
+SELECT steps.zone_id, steps.windows_after, count(d) AS starts, avg(d) AS mean_demand, avg(s) AS mean_supply,
+       avg(ud) AS usual_demand, avg(us) AS usual_supply
+FROM steps LEFT JOIN around USING (zone_id, windows_after) GROUP BY ALL"""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.operators import log_views as V
-from zonepulse.schemas import LOG_COLUMNS
+from zonepulse.schemas import LOG_COLUMNS, RESULT_COLUMNS
 from zonepulse.session import job_dir
-from zonepulse.sources import log_store
+from zonepulse.sources import log_store, log_table
 from zonepulse.sources.legacy_log import legacy_rejects, parse_legacy_lines
-from zonepulse.sources.tables import legacy_log_lines, surge_log
+from zonepulse.sources.tables import legacy_log_lines, restart_log, surge_log
 
 UTC = dt.timezone.utc
 # The cut between the "before" and "after" boards of board_changes.
@@ -229,10 +230,18 @@ def log_retention(
 ) -> DataFrame:
     """Expire results 30 days old by window end and return the log that remains.
 
-    The log is stored as delivered (every row, repeats included, one file
-    table partitioned by run and batch), then expired in place.
+    The log is delivered to a catalog table as it is, repeats included, and expired
+    there.  The table is kept in a database of its own below the shared job folder.
     """
-    path = job_dir(spark, "log-retention")
-    log_store.by_batch(_log(spark, base_dir)).write.partitionBy("run_id", "batch_id").parquet(path)
-    log_store.expire_log(spark, path, as_of, days)
-    return log_store.read_log(spark, path)
+    database = f"zonepulse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{job_dir(spark, 'log-retention')}'")
+    table = f"{database}.surge_log"
+    log_table.create_log_table(spark, table)
+    log_table.replace_batches(_log(spark, base_dir), table)
+    log_table.expire_log_table(spark, table, as_of, days)
+    return log_table.read_log_table(spark, table)
+
+
+def log_stitch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The results of overlapping job runs as one history without undercounted windows."""
+    return V.stitch_runs(restart_log(spark, base_dir)).select(*RESULT_COLUMNS, "run_id", "runs")

@@ -11,12 +11,12 @@ from zonepulse.functions.codec import decode_events, event_json
 from zonepulse.operators import stream_quality as Q
 from zonepulse.operators import surge_analytics as A
 from zonepulse.operators import synth
-from zonepulse.operators.counting import surge_results
+from zonepulse.operators.counting import price, surge_results, window_counts, with_archive
 from zonepulse.operators.forecast import forecast_demand
 from zonepulse.schemas import RECORD_KEY, RESULT_COLUMNS
 from zonepulse.session import job_dir
 from zonepulse.sources.events_table import land_events, read_events
-from zonepulse.sources.tables import ride_messages
+from zonepulse.sources.tables import ride_archive, ride_messages
 
 FORECAST_DAY = dt.date(2025, 3, 9)
 
@@ -109,7 +109,8 @@ def zone_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_hour_of_week_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean surge and hotspot share per zone and hour of the week, to staff for recurring peaks."""
-    return A.zone_hour_of_week_profile(_surge_rows(spark, base_dir))
+    events = with_archive(_raw(spark, base_dir), ride_archive(spark, base_dir))
+    return A.zone_hour_of_week_profile(price(window_counts(events)))
 
 
 def tier_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,5 +162,5 @@ def inject_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """A twentieth of records replaced by copies of recent originals, row count kept."""
     raw = _raw(spark, base_dir).select(*RECORD_KEY, "broker_time", "value")
     order = [F.col("broker_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    out = synth.inject_duplicates(raw, order)
+    out = synth.inject_duplicates(raw, order, list(RECORD_KEY))
     return out.select("position", *RECORD_KEY, "source_position", "value")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,25 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str | None]) -> Iterator[None]:
+    """Change settings for a while; those given as null stay as they are.
+
+    A streaming query started meanwhile keeps its own copy.
+    """
+    previous = {key: spark.conf.get(key, None) for key, value in settings.items() if value is not None}
+    for key in previous:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -23,6 +23,16 @@ def surge_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "surge_log")
 
 
+def restart_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The update log of a job whose restarts count anew from a few windows back."""
+    return read_table(spark, base_dir, "restart_log")
+
+
+def ride_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of the weeks before the topic's oldest record."""
+    return read_table(spark, base_dir, "ride_archive")
+
+
 def legacy_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of old newline-delimited log objects."""
     return read_table(spark, base_dir, "legacy_log_lines")
