@@ -145,12 +145,25 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert abs(got[name] - target) <= 60
     again = source_mix.taken(docs.repartition(7), (3, 1, 2), 1.5, 2).collect()
     assert sorted((r["doc"], r["taken"]) for r in again) == sorted((r["doc"], r["taken"]) for r in rows)
-    mixed = source_mix.mix(docs, (3, 1, 2), 1.5, 2, shard_words=5_000).collect()
+    shards = source_mix.mix(docs, (3, 1, 2), 1.5, 2, shard_words=5_000).withColumn("task", F.spark_partition_id())
+    mixed = shards.collect()
+    assert len({r["task"] for r in mixed}) == len({r["mix_shard"] for r in mixed}) == len({(r["task"], r["mix_shard"]) for r in mixed})
     times = Counter(r["doc_id"] for r in mixed)
     assert all(times[r["doc"]] * r["size"] == r["taken"] for r in rows)
     assert len({r["mix_shard"] for r in mixed}) > 1
 
 
+def test_small_sources_come_as_near_as_one_document_allows(spark):
+    sizes = {"a": [900, 700, 650], "b": [40, 3000], "c": [500] * 9}
+    texts = [("w " * n, source) for source, each in sizes.items() for n in each]
+    rows = source_mix.taken(documents(spark, *map(list, zip(*texts))), (3, 1, 2), 1.5, 2).collect()
+    for source, each in sizes.items():
+        own = [r for r in rows if r["source"] == source]
+        gap = sum(r["taken"] for r in own) - own[0]["target"]
+        addable = [r["size"] for r in own if r["taken"] < 2 * r["size"]]
+        assert all(abs(gap) <= abs(gap + size) for size in addable)
+
+
 def test_splitting_tree_keeps_quotas_and_draws_hypergeometrically(spark):
     quotas = {0: 500, 1: 30, 2: 1, 3: 0}
     table = spark.createDataFrame(list(quotas.items()), "number int, quota bigint")

@@ -117,7 +117,8 @@ def block_draws(blocked: DataFrame, seed: int) -> DataFrame:
 def fill(blocked: DataFrame, draws: DataFrame) -> DataFrame:
     """Documents that fill the blocks taken in part: number, block, draw.
 
-    In random order, each document that still fits is taken.
+    In random order, each document that still fits is taken, and at the end the
+    smallest one left if the block is then closer to what it should give.
     """
     partial = draws.filter("rest IS NOT NULL").select("number", "block", "rest")
     rows = blocked.join(partial, ["number", "block"]).filter("size > 0")
@@ -125,18 +126,33 @@ def fill(blocked: DataFrame, draws: DataFrame) -> DataFrame:
     one = rows.groupBy("number", "block").agg(
         F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("rows"), F.first("rest").alias("rest")
     )
-    start = F.struct(F.col("rest").alias("rest"), F.array().cast("array<bigint>").alias("taken"))
+    start = F.struct(
+        F.col("rest").alias("rest"), F.array().cast("array<bigint>").alias("taken"),
+        F.lit(None).cast("struct<size: bigint, draw: bigint>").alias("smallest"),
+    )
     taken = F.aggregate(
         "rows",
         start,
         lambda so_far, row: F.when(
             row["size"] <= so_far["rest"],
             F.struct(
-                (so_far["rest"] - row["size"]).alias("rest"), F.array_append(so_far["taken"], row["draw"]).alias("taken")
+                (so_far["rest"] - row["size"]).alias("rest"), F.array_append(so_far["taken"], row["draw"]).alias("taken"),
+                so_far["smallest"].alias("smallest"),
             ),
-        ).otherwise(so_far),
+        ).otherwise(
+            F.struct(
+                so_far["rest"].alias("rest"), so_far["taken"].alias("taken"),
+                F.least(
+                    so_far["smallest"], F.struct(row["size"].alias("size"), row["draw"].alias("draw"))
+                ).alias("smallest"),
+            )
+        ),
+        # one more brings an excess of its size less the rest, in place of the rest itself
+        lambda end: F.when(
+            end["smallest"]["size"] < 2 * end["rest"], F.array_append(end["taken"], end["smallest"]["draw"])
+        ).otherwise(end["taken"]),
     )
-    return one.select("number", "block", F.explode(taken["taken"]).alias("draw"))
+    return one.select("number", "block", F.explode(taken).alias("draw"))
 
 
 def log_factorial(n: Column) -> Column:
@@ -241,23 +257,27 @@ def into_shards(draws: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _plan(
-    sized: DataFrame, weights: Sequence[float], share: float, passes: float, seed: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sources, draws of blocks, and the documents taken from blocks drawn in part."""
+    sized: DataFrame, weights: Sequence[float], share: float, passes: float, seed: int, shard_words: int
+) -> tuple[DataFrame, int, DataFrame, DataFrame]:
+    """Sources, number of shards, draws of blocks with their shards, and documents taken from blocks drawn in part."""
     sources = saved(targets(sized, weights, share, passes), "mix-sources")
     blocked = in_blocks(sized, sources)
     draws = saved(block_draws(blocked, seed), "mix-draws")
-    return sources, draws, saved(fill(blocked, draws), "mix-fill")
+    words = sources.agg(F.sum("target")).first()[0] or 0
+    shards = max(1, -int(-words // shard_words))
+    placed = saved(into_shards(draws, shards, seed), "mix-shards")
+    return sources, shards, placed, saved(fill(blocked, draws), "mix-fill")
 
 
 def taken(
     docs: DataFrame, weights: Sequence[float], share: float, passes: float,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    seed: int = 1, shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
-    """One row per document: doc, source, size, source_size, target, taken (its words in the mix, repeats counted)."""
+    """One row per document: doc, source, size, source_size, target, taken (its words in all shards, repeats counted)."""
     sized = saved(sizes(docs, id_col, text_col, source_col, seed), "mix-sizes")
-    sources, draws, filled = _plan(sized, weights, share, passes, seed)
-    whole = draws.filter("rest IS NULL").groupBy("number", "block").agg(F.count("*").alias("times"))
+    sources, _, placed, filled = _plan(sized, weights, share, passes, seed, shard_words)
+    whole = placed.filter("rest IS NULL").groupBy("number", "block").agg(F.count("*").alias("times"))
     times = F.coalesce("times", F.lit(0)) + F.when(F.col("filled"), 1).otherwise(0)
     return (
         in_blocks(sized, sources)
@@ -278,10 +298,7 @@ def mix(
     last and replace columns of these names.  Each shard is one partition.
     """
     sized = saved(sizes(docs, id_col, text_col, source_col, seed), "mix-sizes")
-    sources, draws, filled = _plan(sized, weights, share, passes, seed)
-    words = sources.agg(F.sum("target")).first()[0] or 0
-    shards = max(1, -int(-words // shard_words))
-    placed = saved(into_shards(draws, shards, seed), "mix-shards")
+    sources, shards, placed, filled = _plan(sized, weights, share, passes, seed, shard_words)
     rows = docs.select(
         F.struct("*").alias("row"), F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), id_col, text_col).alias("draw")
     )
@@ -292,7 +309,7 @@ def mix(
     return (
         rows.filter("rest IS NULL OR filled")
         .select("row", F.col("shard").alias("mix_shard"), place.alias("mix_place"))
-        .repartition(shards, "mix_shard")
+        .repartitionById(shards, F.col("mix_shard").cast("int"))
         .sortWithinPartitions("mix_shard", "mix_place")
         .select(*(f"row.`{c}`" for c in docs.columns if c not in ("mix_shard", "mix_place")), "mix_shard", "mix_place")
     )
