@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from zonepulse.llm.hard_negatives import hilbert_keys, mine
+from zonepulse.llm.hard_negatives import Anchors, Block, hilbert_keys, mine
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>, id string, score string, anchor string"
 
@@ -66,3 +66,20 @@ def test_neighbours_on_the_curve_are_one_step_apart(dims, bits):
     assert len(set(keys)) == len(cells)
     along = cells[sorted(range(len(keys)), key=keys.__getitem__)]
     assert (np.abs(np.diff(along, axis=0)).sum(1) == 1).all()
+
+
+def test_only_blocks_that_can_hold_a_wanted_score_are_read():
+    # scores with the anchor (3, -1) reach from 20 to 34 in the first block and from -34 to -20 in the second
+    blocks = [
+        Block("near", np.array([8, -4]), np.array([10, 4]), (1, 2), 0),
+        Block("far", np.array([-10, -4]), np.array([-8, 4]), (1, 1), 0),
+    ]
+
+    def read(least, most, same_label, label=1):
+        goal = Anchors(np.array([7]), np.array([label]), np.array([[3, -1]]), np.array([[least]]), np.array([[most]]), same_label)
+        return [b.path for b in goal.wanted(blocks)]
+
+    assert read(34, 99, True) == ["near"] and read(35, 99, True) == []
+    assert read(-99, -34, True) == ["far"] and read(-20, 20, True) == ["near", "far"]
+    assert read(-99, 99, True, label=2) == ["near"] == read(-99, 99, False), "labels count too"
+    assert read(1, 0, True) == []

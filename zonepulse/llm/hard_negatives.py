@@ -184,7 +184,7 @@ class Anchors:
             part = slice(at, at + step)
             up, down = np.maximum(self.vectors[part], 0).astype(float), np.minimum(self.vectors[part], 0).astype(float)
             # rounding of large sums must not exclude a block
-            slack = 1 + (up - down) @ np.maximum(-low, high).clip(0).T * 1e-12
+            slack = 0.5 + (up - down) @ np.maximum(-low, high).clip(0).T * 1e-12
             top, bottom = up @ high.T + down @ low.T + slack, up @ low.T + down @ high.T - slack
             labels = self.labels[part, None]
             least_label, most_label = np.array([b.labels for b in blocks]).T
