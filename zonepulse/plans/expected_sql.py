@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) that states what several jobs return.
 
 Each constant is one query over the landed tables registered as views under
-their own names (ride_messages, ride_archive, surge_log, legacy_log_lines).  The test
+their own names (ride_messages, ride_archive, surge_log, restart_log, legacy_log_lines).  The test
 suite runs them in DuckDB and compares with the Spark jobs.  Times come out as
 naive UTC timestamps.
 """
