@@ -221,6 +221,30 @@ def test_words_after_the_first_are_classed_by_their_neighbours(spark):
     assert (held_out[0] - held_out[1]) / held_out[2] > 0.3
 
 
+def test_pairs_are_counted_once_for_all_passes(spark):
+    many = " ".join(f"w{i}" for i in range(class_lm.BLOCK_WORDS + 500))
+    texts = [*sentences(random.Random(6), 120), *[many] * 6, "", None, "same same same same", "once twice twice"]
+    docs, learn = documents(spark, texts), F.col("doc_id") % 5 != 0
+    coded, first, words, _, _, ends = class_lm.coded_chunks(docs, learn, "doc_id", "text", 3, 500)
+    expected: Counter = Counter()
+    for row in coded.collect():
+        places, _, starts = class_lm._streams(row.asDict(), ends, words + class_lm.LEAST_SEEN - 1)
+        for start, stop, train in zip(starts, [*starts[1:], len(places)], row["train"]):
+            if train:
+                expected.update(zip([words + class_lm.LEAST_SEEN - 1, *places[start : stop - 1]], places[start:stop]))
+    pairs = class_lm.word_pairs(coded, first, words, ends)
+    found, back = Counter(), Counter()
+    for block, n, packed in pairs.counts.collect():
+        for count, other, at in zip(*class_lm._unpacked(packed, n, np.int64, np.int32, np.int32)):
+            place = block * class_lm.BLOCK_WORDS + at
+            if place < pairs.shift:
+                found[place, other] += count
+            else:
+                back[other, place - pairs.shift] += count
+    assert found == expected
+    assert back == Counter({(a, b): n for (a, b), n in expected.items() if a != b and b < words and b not in first})
+
+
 def test_exchange_finds_word_classes():
     draw = random.Random(9)
     stream = [w for t in sentences(draw, 400) for w in t.split()]
@@ -228,7 +252,7 @@ def test_exchange_finds_word_classes():
     bigrams = np.zeros((len(place) + 1,) * 2)
     for a, b in zip(stream, stream[1:]):
         bigrams[place[a], place[b]] += 1
-    of = class_lm.exchange(bigrams, len(place), 5, 10)
+    of = class_lm.exchange(bigrams, len(place), 5)
     groups = defaultdict(set)
     for word, i in place.items():
         groups[of[i]].add(word[0])

@@ -5,7 +5,7 @@ after the class before it, times that of the word within its class.  Classes are
 found by exchange clustering: words move to the class where the class bigrams
 explain the training text best.  The most frequent words start, one after the
 other.  Then every other word joins the class that suits its neighbours, all at
-once, and again in further passes as long as the training text gets likelier.
+once, and again in further passes until the training text hardly gets likelier.
 Words seen once or twice are too sparse for that and have a class for each count.
 Words never seen share the class of those seen once, half of whose probability
 they get.
@@ -13,8 +13,9 @@ they get.
 Counting covers every training text and word.  Each task turns its texts into
 chunks: numbers into a chunk's own list of words.  The lists are counted, joined
 with the corpus counts and sent back to their chunks, so texts are tokenised
-once and no task holds the words of the corpus.  What words have around them is
-summed up in tasks of some thousand words.  The driver gets class bigrams and two
+once and no task holds the words of the corpus.  Pairs of neighbouring words are
+counted once too and stored by blocks of words; every pass reads these counts and
+turns the neighbours into their classes.  The driver gets class bigrams and two
 bytes for each clustered word: its class, which every task needs.
 
 Defined results: a null text is an empty one and consists of its end token;
@@ -42,10 +43,12 @@ CLUSTERED_WORDS = 1000
 CLASSES = 50
 #: Words seen less often have a class for each count.
 LEAST_SEEN = 3
-#: Exchange passes over the first words and over all others, at most.
-PASSES = 6
+#: Passes end when one adds less than this to the log-likelihood of a training token.
+LEAST_GAIN = 0.001
 #: Words whose neighbours are summed up together.
 BLOCK_WORDS = 2048
+#: Word pairs whose counts are merged at a time.
+MERGED_PAIRS = 4_000_000
 #: Weight of the class frequencies in the class bigrams, in tokens.
 SMOOTHING = 20.0
 #: Tokens in a chunk.
@@ -109,11 +112,12 @@ class Model:
     ends: int
 
 
-def exchange(bigrams: np.ndarray, words: int, classes: int, passes: int) -> np.ndarray:
+def exchange(bigrams: np.ndarray, words: int, classes: int) -> np.ndarray:
     """Class of each place in ``bigrams``; the first ``words`` are clustered, others keep a class of their own.
 
     ``bigrams`` counts place after place.  The likelihood of the class bigrams
     changes only in the rows and columns of the two classes a word moves between.
+    Each move makes the text likelier, so moves come to an end.
     """
     places = len(bigrams)
     used = min(classes, words)
@@ -125,7 +129,8 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, passes: int) -> np.n
     def f(x: np.ndarray) -> np.ndarray:
         return x * np.log(np.maximum(x, 1))
 
-    for _ in range(passes):
+    moved = True
+    while moved:
         moved = False
         for w in range(words):
             own, itself = of[w], bigrams[w, w]
@@ -151,8 +156,6 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, passes: int) -> np.n
             table[best] += after
             table[:, best] += before
             table[best, best] += itself
-        if not moved:
-            break
     return of
 
 
@@ -180,57 +183,147 @@ def _streams(row: dict, ends: int, end_place: int) -> tuple[np.ndarray, np.ndarr
     return places[ids], seen[ids], after - lengths + np.arange(len(lengths))
 
 
-def _bigrams(classes: Broadcast, n: int, ends: int):
+def _packed(*columns: np.ndarray) -> bytes:
+    return pa.compress(b"".join(x.tobytes() for x in columns), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, *types: type) -> list[np.ndarray]:
+    """Columns of ``n`` values each; wider types come first."""
+    ends = [0, *accumulate(n * np.dtype(t).itemsize for t in types)]
+    data = pa.decompress(data, ends[-1], "zstd", asbytes=True)
+    return [np.frombuffer(data, t, n, start) for t, start in zip(types, ends)]
+
+
+@dataclass
+class Pairs:
+    """Counts of neighbouring places, stored by blocks of places.
+
+    A pair is stored with its first place, and again with its second one, counted on
+    from ``shift``, if that is a word whose class depends on its neighbours.
+    """
+
+    places: int
+    counts: DataFrame | None = None
+
+    @property
+    def shift(self) -> int:
+        return -(-self.places // BLOCK_WORDS) * BLOCK_WORDS
+
+    def rows(self, codes: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+        """Sorted pairs, as place times ``places`` plus neighbour, in a row for every ``width`` places."""
+        at, other = np.divmod(codes, self.places)
+        blocks, at = np.divmod(at, width)
+        cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        stops = np.r_[cuts[1:], len(codes)].astype(np.int64)
+        columns = counts.astype(np.int64), other.astype(np.int32), at.astype(np.int32)
+        packed = [_packed(*(x[start:stop] for x in columns)) for start, stop in zip(cuts, stops)]
+        return pa.record_batch([pa.array(blocks[cuts]), pa.array(stops[: len(cuts)] - cuts), pa.array(packed, pa.binary())], PAIRS)
+
+
+PAIRS = ["block", "n", "pairs"]
+PAIR_COLUMNS = "block bigint, n bigint, pairs binary"
+
+
+def _pairs_of_chunks(pairs: Pairs, first: np.ndarray, words: int, ends: int, width: int):
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, of = np.zeros(n * n, np.int64), classes.value
+        moving = np.arange(pairs.places) < words
+        moving[first] = False
         for batch in batches:
             for row in batch.to_pylist():
-                places, _, starts = _streams(row, ends, len(of) - 1)
-                own = of[places].astype(np.int64)
-                codes = np.r_[of[-1], own[:-1]] * n + own
+                places, _, starts = _streams(row, ends, pairs.places - 1)
                 learn = np.repeat(row["train"], np.diff(np.r_[starts, len(places)]))
-                table += np.bincount(codes[learn], minlength=n * n)
+                # a text's first word follows an end, and so does that of the chunk
+                before, after = (x[learn].astype(np.int64) for x in (np.roll(places, 1), places))
+                back = moving[after] & (before != after)
+                codes = np.r_[before * pairs.places + after, ((pairs.shift + after) * pairs.places + before)[back]]
+                yield pairs.rows(*np.unique(codes, return_counts=True), width)
+
+    return count_pairs
+
+
+def _merged(pairs: Pairs, width: int):
+    """Adds up the counts of many chunks, a bounded number at a time."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
+
+        def rows() -> pa.RecordBatch:
+            codes, counts = map(np.concatenate, zip(*held))
+            order = np.argsort(codes)
+            codes = codes[order]
+            fresh = np.flatnonzero(np.diff(codes, prepend=-1))
+            return pairs.rows(codes[fresh], np.add.reduceat(counts[order], fresh), BLOCK_WORDS)
+
+        for batch in batches:
+            for block, n, packed in zip(*(batch[c].to_pylist() for c in PAIRS)):
+                counts, other, at = _unpacked(packed, n, np.int64, np.int32, np.int32)
+                held.append(((block * width + at.astype(np.int64)) * pairs.places + other, counts))
+                size += n
+                if size >= MERGED_PAIRS:
+                    yield rows()
+                    held, size = [], 0
+        if held:
+            yield rows()
+
+    return merge
+
+
+def word_pairs(coded: DataFrame, first: np.ndarray, words: int, ends: int) -> Pairs:
+    """Counts of neighbouring places in the training texts; all of the ``words`` but the ``first`` depend on neighbours."""
+    pairs = Pairs(words + LEAST_SEEN)
+    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # a chunk sends a few rows to each task, however many words there are
+    width = BLOCK_WORDS * -(-2 * pairs.shift // (BLOCK_WORDS * 4 * tasks))
+    found = coded.mapInArrow(_pairs_of_chunks(pairs, first, words, ends, width), PAIR_COLUMNS)
+    merged = found.repartition("block").sortWithinPartitions("block").mapInArrow(_merged(pairs, width), PAIR_COLUMNS)
+    return Pairs(pairs.places, saved(merged, "lm-pairs"))
+
+
+def _bigrams(classes: Broadcast, n: int):
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, of = np.zeros(n * n), classes.value
+        for batch in batches:
+            for block, size, packed in zip(*(batch[c].to_pylist() for c in PAIRS)):
+                counts, other, at = _unpacked(packed, size, np.int64, np.int32, np.int32)
+                codes = of[block * BLOCK_WORDS + at].astype(np.int64) * n + of[other]
+                table += np.bincount(codes, counts, n * n)
         found = np.flatnonzero(table)
-        yield pa.record_batch([pa.array(found), pa.array(table[found])], names=["pair", "n"])
+        yield pa.record_batch([pa.array(found), pa.array(table[found].astype(np.int64))], names=["pair", "n"])
 
     return count_pairs
 
 
-def class_bigrams(coded: DataFrame, classes: Broadcast, n: int, ends: int) -> np.ndarray:
+def class_bigrams(pairs: Pairs, classes: Broadcast, n: int) -> np.ndarray:
     """How often each of ``n`` classes follows each, given the class of every vocabulary place."""
-    pairs = coded.mapInArrow(_bigrams(classes, n, ends), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs, table = pairs.toArrow(), np.zeros(n * n)
-    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    once = pairs.counts.filter(F.col("block") < pairs.shift // BLOCK_WORDS)
+    found = once.mapInArrow(_bigrams(classes, n), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    found, table = found.toArrow(), np.zeros(n * n)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(n, n)
 
 
-def _neighbours(classes: Broadcast, first: Broadcast, n: int, ends: int):
-    """Per chunk and block of words: how often each class, or the word itself, is next to each word.
+def _neighbours(classes: Broadcast, moving: Broadcast, n: int, blocks: int):
+    """Per block of words: how often each class, or the word itself, is next to each word.
 
     Codes of a word: the class after it, ``n`` and the class before it, or ``2 * n`` for itself.
     """
     width = 2 * n + 1
 
     def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, others = classes.value, first.value
+        of, moves = classes.value, moving.value
         for batch in batches:
-            for row in batch.to_pylist():
-                places, _, starts = _streams(row, ends, len(of) - 1)
-                own = of[places].astype(np.int64)
-                use = others[places] & np.repeat(row["train"], np.diff(np.r_[starts, len(places)]))
-                same = np.r_[False, places[1:] == places[:-1]]
-                before = np.where(same, 2 * n, n + np.r_[of[-1], own[:-1]])
-                after, last = np.r_[own[1:], 0], use & ~np.r_[same[1:], False]
-                at = places.astype(np.int64) * width
-                codes, counts = np.unique(np.r_[(at + before)[use], (at + after)[last]], return_counts=True)
-                blocks = codes // (width * BLOCK_WORDS)
-                cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
-                for start, stop in zip(cuts, np.r_[cuts[1:], len(codes)]):
-                    steps = np.diff(codes[start:stop], prepend=blocks[start] * width * BLOCK_WORDS).astype(np.int32)
-                    packed = pa.compress(steps.tobytes() + counts[start:stop].astype(np.int32).tobytes(), "zstd", asbytes=True)
-                    yield pa.record_batch(
-                        [pa.array([blocks[start]]), pa.array([stop - start]), pa.array([packed])], names=["block", "n", "codes"]
-                    )
+            for block, size, packed in zip(*(batch[c].to_pylist() for c in PAIRS)):
+                counts, other, at = _unpacked(packed, size, np.int64, np.int32, np.int32)
+                side, block = divmod(block, blocks)
+                places = block * BLOCK_WORDS + at
+                codes = np.where(places == other, 2 * n, side * n + of[other]) + at * width
+                use = moves[places]
+                seen = np.bincount(codes[use], counts[use], BLOCK_WORDS * width)
+                found = np.flatnonzero(seen)
+                yield pa.record_batch(
+                    [pa.array([block]), pa.array([len(found)]), pa.array([_packed(seen[found], found.astype(np.int32))])], PAIRS
+                )
 
     return count_codes
 
@@ -298,14 +391,14 @@ def _moves(classes: Broadcast, table: np.ndarray, used: int):
             return pa.record_batch([pa.array([block]), pa.array([best.tobytes()])], names=["block", "classes"])
 
         for batch in batches:
-            for number, n, codes in zip(*(batch[c].to_pylist() for c in ("block", "n", "codes"))):
+            for number, n, packed in zip(*(batch[c].to_pylist() for c in PAIRS)):
                 if number != block:
                     if block >= 0:
                         yield row()
                     block = number
                     seen[:] = 0
-                steps, counts = np.frombuffer(pa.decompress(codes, 8 * n, "zstd", asbytes=True), np.int32).reshape(2, n)
-                seen[np.cumsum(steps, dtype=np.int64)] += counts
+                counts, codes = _unpacked(packed, n, np.float64, np.int32)
+                seen[codes] += counts
         if block >= 0:
             yield row()
 
@@ -322,15 +415,16 @@ def classes_of_places(coded: DataFrame, first: np.ndarray, words: int, start_wit
     send = coded.sparkSession.sparkContext.broadcast
     start = np.r_[np.full(words, start_with), start_with + 1 + np.arange(LEAST_SEEN)].astype(np.int16)
     start[first] = np.arange(len(first))
-    bigrams = class_bigrams(coded, send(start), start_with + 1 + LEAST_SEEN, ends)
-    of = exchange(bigrams, start_with, classes, PASSES)
+    pairs = word_pairs(coded, first, words, ends)
+    bigrams = class_bigrams(pairs, send(start), start_with + 1 + LEAST_SEEN)
+    of = exchange(bigrams, start_with, classes)
     n, used = of.max() + 1, min(classes, start_with)
     table = np.zeros((n, n))
     np.add.at(table, (of[:, None], of[None, :]), bigrams)
     found, others = of[start].astype(np.int16), start == start_with
-    sent, sent_others = send(found), send(others)
-    for i in range(PASSES if others.any() else 0):
-        around = coded.mapInArrow(_neighbours(sent, sent_others, n, ends), "block bigint, n bigint, codes binary")
+    sent, moving, reached, gaining = send(found), send(others), -np.inf, others.any()
+    while gaining:
+        around = pairs.counts.mapInArrow(_neighbours(sent, moving, n, pairs.shift // BLOCK_WORDS), PAIR_COLUMNS)
         moved = around.repartition("block").sortWithinPartitions("block").mapInArrow(
             _moves(sent, table, used), "block bigint, classes binary"
         ).toArrow()
@@ -340,10 +434,11 @@ def classes_of_places(coded: DataFrame, first: np.ndarray, words: int, start_wit
             part = better[at : min(at + BLOCK_WORDS, words)]
             np.copyto(part, best[: len(part)], where=best[: len(part)] >= 0)
         sent = send(better)
-        new = class_bigrams(coded, sent, n, ends)
-        if i and likelihood(new) <= likelihood(table):
-            break
-        found, table = better, new
+        new = class_bigrams(pairs, sent, n)
+        now = likelihood(new)
+        if now > reached:
+            found, table = better, new
+        gaining, reached = now - reached > LEAST_GAIN * new.sum(), now
     return found, table
 
 
