@@ -26,7 +26,7 @@ each; without training texts every word is unseen; a table without rows gives no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, count
 
@@ -36,7 +36,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonepulse.llm.tables import saved
+from zonepulse.llm.tables import saved, scratch
 
 #: Words that are put into classes one after the other, before all others, and how many classes.
 CLUSTERED_WORDS = 1000
@@ -184,14 +184,17 @@ def _streams(row: dict, ends: int, end_place: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    return pa.compress(b"".join(x.tobytes() for x in columns), "zstd", asbytes=True)
+    """Columns byte by byte, lowest bytes first: the higher ones are nearly all alike and take no space."""
+    parts = (x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes() for x in columns)
+    return pa.compress(b"".join(parts), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, *types: type) -> list[np.ndarray]:
-    """Columns of ``n`` values each; wider types come first."""
-    ends = [0, *accumulate(n * np.dtype(t).itemsize for t in types)]
-    data = pa.decompress(data, ends[-1], "zstd", asbytes=True)
-    return [np.frombuffer(data, t, n, start) for t, start in zip(types, ends)]
+    """The columns, of ``n`` values each."""
+    sizes = [np.dtype(t).itemsize for t in types]
+    flat = np.frombuffer(pa.decompress(data, n * sum(sizes), "zstd", asbytes=True), np.uint8)
+    parts = np.split(flat, n * np.cumsum(sizes)[:-1])
+    return [np.ascontiguousarray(x.reshape(size, n).T).view(t).ravel() for x, size, t in zip(parts, sizes, types)]
 
 
 @dataclass
@@ -487,11 +490,19 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def coded_chunks(docs: DataFrame, train: Column, id_col: str, text_col: str, words: int, chunk_tokens: int) -> tuple:
     """Chunks whose words have their training counts and vocabulary places; the most frequent places; the counts' totals."""
+    with scratch(docs.sparkSession, "lm-words") as keep:
+        return _coded_chunks(docs, train, id_col, text_col, words, chunk_tokens, keep)
+
+
+def _coded_chunks(
+    docs: DataFrame, train: Column, id_col: str, text_col: str, words: int, chunk_tokens: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> tuple:
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc"), F.coalesce(train, F.lit(True)).alias("train"),
         F.col(text_col).cast("binary").alias("text"),
     )
-    chunks = saved(rows.mapInArrow(_chunks(chunk_tokens), CHUNK_COLUMNS), "lm-chunks")
+    chunks = keep(rows.mapInArrow(_chunks(chunk_tokens), CHUNK_COLUMNS))
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts"))).select(
         "chunk", "pos", F.col("col.words").alias("word"), F.col("col.counts").alias("n")
     )
@@ -502,9 +513,8 @@ def coded_chunks(docs: DataFrame, train: Column, id_col: str, text_col: str, wor
         .withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
         .select("chunk", "pos", F.when(F.col("first"), F.col("word")).alias("word"), "seen", "first")
     )
-    counted = saved(
-        counted.mapInArrow(_numbered, "chunk bigint, pos int, word binary, seen bigint, first boolean, part int, number bigint"),
-        "lm-counts",
+    counted = keep(
+        counted.mapInArrow(_numbered, "chunk bigint, pos int, word binary, seen bigint, first boolean, part int, number bigint")
     )
     counts = counted.filter("first AND seen > 0")
     parts = counted.groupBy("part").agg((F.max("number") + 1).alias("n")).orderBy("part").collect()
