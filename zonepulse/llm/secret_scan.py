@@ -2,8 +2,9 @@
 
 A byte-pair vocabulary packs the text it was made from into long tokens and
 breaks random strings into many short ones.  A long run of key characters with
-few characters per token is therefore reported, unless it is a known digest
-or identifier: those are random by design and grant nothing.
+few characters per token is therefore reported, but for known digests and
+identifiers in it: those are random by design and grant nothing.  What is left
+of a run around them is tested by itself.
 
 Known forms, each from the left without overlaps: an assignment to a name such
 as ``password`` or ``api_key`` with a value of six characters or more, an access
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -34,12 +36,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Runs that may be keys.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST_RUN = 16
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST_RUN},}}")
 LETTER = re.compile(r"[A-Za-z]")
-#: Digests in hexadecimal by their usual lengths, and identifiers with a fixed form (UUID).
+#: Digests in hexadecimal by their usual lengths, identifiers with a fixed form (UUID), and digests of linked files.
 KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})"
+    r"(?<![A-Za-z0-9])(?:sha(?:1-[A-Za-z0-9+/]{27}=|256-[A-Za-z0-9+/]{43}=|384-[A-Za-z0-9+/]{64}|512-[A-Za-z0-9+/]{86}==)"
+    r"|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])"
 )
 #: A run with fewer characters per token is random.
 CHARS_PER_TOKEN = 2.0
@@ -73,12 +77,22 @@ def known_forms(text: str) -> list[Span]:
     return found + [span for span, _ in matches(HEX, text, 2)]
 
 
+def unknown_runs(text: str) -> Iterator[tuple[Span, str]]:
+    """Runs of key characters, without the known digests and identifiers in them."""
+    for (first, kind, _), run in matches(RUN, text, 3):
+        start = 0
+        for stop, after in [*(m.span() for m in KNOWN.finditer(run)), (len(run), 0)]:
+            if stop - start >= SHORTEST_RUN:
+                yield (first + start, kind, first + stop), run[start:stop]
+            start = after
+
+
 def random_runs(text: str, enc: tiktoken.Encoding, chars_per_token: float) -> list[Span]:
     """Runs of key characters with few characters per token that are no known digest or identifier."""
     found = []
-    for span, run in matches(RUN, text, 3):
+    for span, run in unknown_runs(text):
         long = len(run) >= LONG_RUN
-        if run.isdigit() or KNOWN.fullmatch(run):
+        if run.isdigit():
             continue
         if not LETTER.search(run) and not (long and any(map(str.isdigit, run))):  # rules, dates, phone numbers
             continue
