@@ -23,7 +23,7 @@ from zonepulse.llm.tables import arrow_function
 
 #: Known sentences, normalised: identifier and pattern of the whole sentence.
 SENTENCES = {
-    "copyright": r"(?:portions )?copyright .+|.* all rights reserved",
+    "copyright": r"(?:portions )?copyright .+",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and"
     r" associated documentation files .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or"
@@ -57,7 +57,7 @@ RULES = (
 #: What comes before the name of a licence in a sentence that puts something under it.
 UNDER = (
     r"(?:.* )?(?:(?:licen[sc]ed|released|distributed|available|provided|published|covered|modify it)(?: \w+){0,2}? under"
-    r"|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+    r"|subject to|spdx license identifier) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
 )
 LICENSE = r"(?: public)?(?: licen[sc]e)?"
 VERSION = r"(?: licen[sc]e)?(?: version| v)? ?v?"
@@ -78,6 +78,14 @@ NAMED = (
     ("unlicense-name", "Unlicense", r"unlicense"),
     ("cc0-name", "CC0-1.0", r"(?:creative commons )?(?:cc0|cc zero|zero)(?: v?1 0)?"),
 )
+#: Headings of licence texts and short tags, normalised: identifier, licence and pattern of the whole sentence.
+HEADINGS = (
+    ("mit-heading", "MIT", r"(?:the )?mit license(?: mit)?"),
+    ("mit-tag", "MIT", r"(?:.* )?spdx license identifier mit(?!\w).*"),
+    ("apache-2-heading", "Apache-2.0", r"apache license version 2 0 january 2004(?: .*)?"),
+    ("gpl-3-heading", "GPL-3.0-only", r"gnu general public license version 3 29 june 2007(?: .*)?"),
+    ("gpl-2-heading", "GPL-2.0-only", r"gnu general public license version 2 june 1991(?: .*)?"),
+)
 #: GNU licences differ by kind, version and whether later versions may be chosen.
 GNU = re.compile(
     UNDER + r"(?:gnu )?(?:(affero |lesser |library )?general public licen[sc]e|([al]?)gpl)(?: licen[sc]e)?"
@@ -91,12 +99,16 @@ CREATIVE_COMMONS = {
     "noderivatives": "ND", "noderivs": "ND", "derivatives": "ND", "derivs": "ND",
 }
 
-PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
+PATTERNS = [("copyright", re.compile(r".* all rights reserved"))]
+PATTERNS += [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 PATTERNS += [("gnu-name", GNU), ("cc-name", CC)]
 PATTERNS += [(name, re.compile(rf"{UNDER}(?:{pattern}){LICENSE}(?!\w).*")) for name, _, pattern in NAMED]
-BY_NAME = {name: license_name for name, license_name, _ in NAMED}
+PATTERNS += [(name, re.compile(pattern)) for name, _, pattern in HEADINGS]
+#: Patterns of sentences that begin with known words; all others fit whatever comes before.
+BEGINNINGS = [(name, pattern) for name, pattern in PATTERNS if not pattern.pattern.startswith((".*", "(?:.* )?"))]
+BY_NAME = {name: license_name for name, license_name, _ in NAMED + HEADINGS}
 SPEAKS = re.compile(r"licen[sc]|copyright|redistribut|permission|liable|warrant|rights reserved|compliance|unencumbered software|modify it under|subject to the terms|(?:released|available|distributed|published) under", re.I)
-SENTENCE_END = re.compile(r"(?<!\b[vV])[.!?;:]+(?=\s|$)|\n\s*\n")
+SENTENCE_END = re.compile(r"(?<!\b[vV])(?<!Identifier)[.!?;:]+(?=\s|$)|\n\s*\n")
 NOT_WORD = re.compile(r"[\W_]+")
 
 RESULT = pa.struct(
@@ -106,14 +118,19 @@ RESULT = pa.struct(
 
 def identify(sentence: str) -> tuple[str, str] | None:
     """Identifier and normalised text of a sentence, or of its last lines if what is before is no part of it."""
+    lines = [NOT_WORD.sub(" ", line).strip() for line in sentence.lower().split("\n")]
+    plain = " ".join(filter(None, lines))
+    for name, pattern in PATTERNS:
+        if pattern.fullmatch(plain):
+            return name, plain
+    # known words may also begin at a later line, as long as licensing is spoken of from there on
+    last = max((m.start() for m in SPEAKS.finditer(sentence)), default=0)
     start = 0
-    while start >= 0:
-        plain = NOT_WORD.sub(" ", sentence[start:].lower()).strip()
-        for name, pattern in PATTERNS:
-            if pattern.fullmatch(plain):
-                return name, plain
-        line = sentence.find("\n", start)
-        start = line + 1 if line >= 0 and SPEAKS.search(sentence, line) else -1
+    for line in lines[: sentence.count("\n", 0, last)]:
+        start += len(line) + 1 if line else 0
+        for name, pattern in BEGINNINGS:
+            if pattern.fullmatch(plain, start):
+                return name, plain[start:]
     return None
 
 
