@@ -259,6 +259,50 @@ def test_exchange_finds_word_classes():
     assert all(len(kinds) == 1 for kinds in groups.values())
 
 
+def alike(seed: int, scale: float) -> np.ndarray:
+    """Made-up counts of 24 places after each other, many of which have the same neighbours."""
+    draw = np.random.default_rng(seed)
+    share = draw.random(24)
+    counts = np.floor(np.outer(share, share) * scale * draw.integers(0, 3, (24, 24)))
+    counts[:8], counts[:, :8] = counts[0], counts[:, :1]
+    return counts
+
+
+def reached(bigrams: np.ndarray, of: np.ndarray, n: int) -> float:
+    table = np.zeros((n, n))
+    np.add.at(table, (of[:, None], of[None, :]), bigrams)
+    return class_lm.likelihood(table)
+
+
+@pytest.mark.parametrize("scale", [10, 1e4, 1e8])
+def test_exchange_ends_where_no_move_is_better(scale):
+    for seed in range(8):
+        bigrams = alike(seed, scale)
+        of = class_lm.exchange(bigrams, 22, 6)
+        now = reached(bigrams, of, 8)
+        for word in range(22):
+            for other in range(6):
+                moved = of.copy()
+                moved[word] = other
+                assert reached(bigrams, moved, 8) <= now + 1e-9 * abs(now)
+
+
+def test_words_join_the_class_that_makes_the_text_likeliest():
+    for seed in range(8):
+        bigrams, n, used = alike(seed, 1000), 8, 6
+        of = np.random.default_rng(seed).integers(0, n, 24)
+        table, seen = np.zeros((n, n)), np.zeros((24, 2 * n + 1))
+        np.add.at(table, (of[:, None], of[None, :]), bigrams)
+        for word in range(24):
+            others = np.arange(24) != word
+            np.add.at(seen[word], of[others], bigrams[word, others])
+            np.add.at(seen[word], n + of[others], bigrams[others, word])
+            seen[word, 2 * n] = bigrams[word, word]
+        for word, best in enumerate(class_lm.best_classes(seen, of, table, used)):
+            found = [reached(bigrams, np.where(np.arange(24) == word, c, of), n) for c in range(used)]
+            assert found[best] >= max(found) - 1e-6
+
+
 def test_odd_and_missing_rows(spark):
     docs = odd(spark)
     n = docs.count()

@@ -112,6 +112,15 @@ class Model:
     ends: int
 
 
+def _entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def least_gain(table: np.ndarray) -> float:
+    """What a move must add to the log-likelihood: more than sums of this size are rounded by."""
+    return 1e-12 * _entropy(table.sum())
+
+
 def exchange(bigrams: np.ndarray, words: int, classes: int) -> np.ndarray:
     """Class of each place in ``bigrams``; the first ``words`` are clustered, others keep a class of their own.
 
@@ -126,9 +135,7 @@ def exchange(bigrams: np.ndarray, words: int, classes: int) -> np.ndarray:
     table = np.zeros((n, n))
     np.add.at(table, (of[:, None], of[None, :]), bigrams)
 
-    def f(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
+    f, least = _entropy, least_gain(table)
     moved = True
     while moved:
         moved = False
@@ -146,10 +153,11 @@ def exchange(bigrams: np.ndarray, words: int, classes: int) -> np.ndarray:
             both = table[c, c]
             gain += f(both + after[:used] + before[:used] + itself) + f(both)
             gain -= f(both + after[:used]) + f(both + before[:used])
-            rows, columns = at.sum(1), to.sum(0)
+            # wherever the word goes, the classes next to it keep it as a neighbour
+            rows, columns = at.sum(1) + before[:used], to.sum(0) + after[:used]
             gain -= f(rows + after.sum() + itself) - f(rows) + f(columns + before.sum() + itself) - f(columns)
             best = int(gain.argmax())
-            if gain[best] <= gain[own] + 1e-6:
+            if gain[best] <= gain[own] + least:
                 best = own
             moved |= best != own
             of[w] = best
@@ -331,10 +339,6 @@ def _neighbours(classes: Broadcast, moving: Broadcast, n: int, blocks: int):
     return count_codes
 
 
-def _entropy(x: np.ndarray) -> np.ndarray:
-    return x * np.log(np.maximum(x, 1))
-
-
 def likelihood(table: np.ndarray) -> float:
     """Log-likelihood of the training text under class bigrams, but for a constant."""
     return _entropy(table).sum() - _entropy(table.sum(0)).sum() - _entropy(table.sum(1)).sum()
@@ -352,7 +356,7 @@ def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray, used: int
     at = np.flatnonzero(inside), own[inside]
     itself = seen[:, 2 * n]
     sides = seen[:, :n], seen[:, n : 2 * n]
-    for side, cells, total in zip(sides, (table[:used].T, table[:, :used]), totals):
+    for side, opposite, cells, total in zip(sides, sides[::-1], (table[:used].T, table[:, :used]), totals):
         word, other = np.nonzero(side)
         for start in range(0, len(word), 100_000):
             w, d = word[start : start + 100_000], other[start : start + 100_000]
@@ -360,6 +364,9 @@ def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray, used: int
             without = cells[d].copy()
             mine = np.flatnonzero(inside[w])
             without[mine, own[w[mine]]] -= add[mine]
+            # what is next to the word's old class loses the word there
+            old = np.flatnonzero(d == own[w])
+            without[old] -= opposite[w[old], :used]
             more = f(without + add[:, None]) - f(without)
             within = np.flatnonzero(d < used)
             more[within, d[within]] = 0  # a class after itself gets both sides at once, below
@@ -374,7 +381,7 @@ def best_classes(seen: np.ndarray, own: np.ndarray, table: np.ndarray, used: int
     without[at] -= add[at]
     gain += f(without + add) - f(without)
     best = gain.argmax(1)
-    stay = at[0][gain[at] >= gain[at[0], best[at[0]]] - 1e-6]
+    stay = at[0][gain[at] >= gain[at[0], best[at[0]]] - least_gain(table)]
     best[stay] = own[stay]
     return best
 
