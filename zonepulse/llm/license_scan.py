@@ -4,7 +4,9 @@ Licence texts are made of a small stock of sentences.  Each sentence of a text
 is normalised (case, punctuation and line breaks aside) and looked up; known
 ones get an identifier.  The sequence of identifiers is then matched against
 ordered rules: the first rule that fits at a place names the licence there, so
-longer texts win over the sentences they share with others.
+longer texts win over the sentences they share with others.  A sentence that names
+several licences ("under the MIT License or the Apache License 2.0") gives an
+identifier for each; one that denies a licence ("not licensed under") names none.
 
 Defined results: a null or empty text names no licence; sentences that speak of
 licensing but are not known are counted; repeated rows are scanned each; a table
@@ -54,16 +56,19 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("Unlicense", ("unlicense",)),
 )
+#: Words that put something under a licence.
+PUTS = r"(?:licen[sc]ed|released|distributed|available|provided|published|covered)(?: (?!except|unless)\w+){0,2}? under"
 #: What comes before the name of a licence in a sentence that puts something under it.
 UNDER = (
     r"(?:.* )?(?:(?:licen[sc]ed|released|distributed|available|provided|published|covered|modify it)(?: \w+){0,2}? under"
-    r"|subject to|spdx license identifier) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+    r"|subject to|spdx license identifier) (?:the )?(?:terms (?:and conditions )?of )?"
+    r"(?:either |both )?(?:of )?(?:the |an? )?"
 )
 LICENSE = r"(?: public)?(?: licen[sc]e)?"
 VERSION = r"(?: licen[sc]e)?(?: version| v)? ?v?"
 #: Licences by name, normalised: identifier of the sentence, licence and pattern of the name.
 NAMED = (
-    ("mit-name", "MIT", r"(?:mit|expat)(?: x11)? licen[sc]e|mit$"),
+    ("mit-name", "MIT", r"(?:mit|expat)(?: x11)? licen[sc]e|mit(?= at your option|$)"),
     ("apache-2-name", "Apache-2.0", rf"apache(?: software)?{VERSION}2(?: 0)?"),
     ("apache-1-name", "Apache-1.1", rf"apache(?: software)?{VERSION}1 1"),
     ("bsd-3-name", "BSD-3-Clause", r"(?:(?:new|modified|revised|(?:3|three) clause) bsd|bsd (?:3|three) clause)"),
@@ -107,6 +112,17 @@ PATTERNS += [(name, re.compile(pattern)) for name, _, pattern in HEADINGS]
 #: Patterns of sentences that begin with known words; all others fit whatever comes before.
 BEGINNINGS = [(name, pattern) for name, pattern in PATTERNS if not pattern.pattern.startswith((".*", "(?:.* )?"))]
 BY_NAME = {name: license_name for name, license_name, _ in NAMED + HEADINGS}
+#: Identifiers of sentences that name a licence.
+NAMING = {"gnu-name", "cc-name", *BY_NAME}
+NAMES = [(name, pattern) for name, pattern in PATTERNS if name in NAMING]
+#: Where a sentence goes on with another licence, or puts something under one anew.
+NEXT_NAME = re.compile(
+    rf" (but|or|and|as well as) (?=(?:(?:it|they) )?(?:(?:is|are) )?(?:(?:not|also|now) )?{PUTS} |(?:under )?(?:the |an? |terms of )*"
+    r"(?:(?:\w+ clause|new|modified|revised|simplified) )?(?:mit|expat|apache|bsd|freebsd|isc|mozilla|mpl|eclipse|epl|boost|zlib"
+    r"|unlicense|cc0?|creative commons|gnu|[al]?gpl)(?!\w))"
+)
+PUT = re.compile(PUTS)
+DENIED = re.compile(rf"(?<!\w)(?:not|never|no longer|isn t|aren t)(?! only| just)(?: (?!except|unless)\w+){{0,2}}? {PUTS}")
 SPEAKS = re.compile(r"licen[sc]|copyright|redistribut|permission|liable|warrant|rights reserved|compliance|unencumbered software|modify it under|subject to the terms|(?:released|available|distributed|published) under", re.I)
 SENTENCE_END = re.compile(r"(?<!\b[vV])(?<!Identifier)[.!?;:]+(?=\s|$)|\n\s*\n")
 NOT_WORD = re.compile(r"[\W_]+")
@@ -134,6 +150,33 @@ def identify(sentence: str) -> tuple[str, str] | None:
     return None
 
 
+def named(sentence: str) -> list[tuple[str, str]]:
+    """Identifier and text for each licence that a normalised sentence names; ``denied`` where it says that one does not apply."""
+    first, *more = NEXT_NAME.split(sentence)
+    out, denied = [], False
+    for joint, part in [("", first), *zip(more[::2], more[1::2])]:
+        puts = PUT.search(part)
+        if puts or joint == "but":  # otherwise what was said before goes on
+            denied = DENIED.search(part) is not None
+        text = part if puts or not joint else "licensed under " + part.removeprefix("under ")
+        name = next((name for name, pattern in NAMES if pattern.fullmatch(text)), None)
+        if name:
+            out.append(("denied" if denied else name, text))
+    return out
+
+
+def known_sentences(text: str) -> tuple[list[tuple[str, str]], int]:
+    """Identifiers of the known sentences, in order, with their texts; and how many others speak of licensing."""
+    known, unknown = [], 0
+    for sentence in speaking_sentences(text):
+        found = identify(sentence)
+        if found is None:
+            unknown += 1
+        else:
+            known += found[0] in NAMING and named(found[1]) or [found]
+    return known, unknown
+
+
 def speaking_sentences(text: str) -> Iterator[str]:
     """The sentences that speak of licensing, each once and in order."""
     free = 0
@@ -184,9 +227,8 @@ def licenses(found: list[tuple[str, str]]) -> list[str]:
 def scan_texts(texts: pa.Array) -> pa.Array:
     out = []
     for text in texts.to_pylist():
-        said = [identify(x) for x in speaking_sentences(text or "")]
-        known = [x for x in said if x]
-        out.append((licenses(known), [name for name, _ in known], len(said) - len(known)))
+        known, unknown = known_sentences(text or "")
+        out.append((licenses(known), [name for name, _ in known], unknown))
     return pa.array(out, RESULT)
 
 
