@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.cases import documents, odd
@@ -78,6 +79,57 @@ def test_linked_sets_share_a_signature():
         )
 
 
+def limit_pair(draw, size):
+    """Two sets that differ as much as linked sets of these sizes can."""
+    most = int(draw.integers(size, size * 100 // 80 + 1))
+    both = min(size, -(-80 * (size + most) // 180))
+    pool = np.unique(draw.integers(0, 1 << 64, size + most, np.uint64))
+    draw.shuffle(pool)
+    return np.sort(pool[:size]), np.sort(np.r_[pool[:both], pool[size : size + most - both]])
+
+
+def telling_signatures(hashes, bands, band):
+    parts = J.PARTS if bands.differ[band] else 1
+    found = J.signatures(hashes, bands.partitions(band), parts)
+    return found[J.telling(found, parts, bands.spare(band))]
+
+
+def test_linked_sets_share_a_telling_signature():
+    draw = np.random.default_rng(8)
+    for _ in range(3000):
+        a, b = limit_pair(draw, int(draw.integers(1, 300)))
+        bands = J.Bands(2 * len(b), 80)
+        assert any(
+            np.isin(telling_signatures(a, bands, i), telling_signatures(b, bands, i)).any()
+            for i in set(bands.of(len(a))) & set(bands.of(len(b)))
+        )
+
+
+def test_unrelated_sets_hardly_share_signatures():
+    """Else the sets compared with one another grow with the square of their number."""
+    draw = np.random.default_rng(9)
+    bands = J.Bands(400, 80)
+    band = bands.of(300)[0]
+    found = np.concatenate([telling_signatures(np.unique(draw.integers(0, 1 << 64, 300, np.uint64)), bands, band) for _ in range(1000)])
+    shared = np.unique(found, return_counts=True)[1]
+    assert (shared * (shared - 1) // 2).sum() < 100
+
+
+def test_sharing_a_signature_costs_nothing_for_other_sets(monkeypatch):
+    """Pairs of unrelated sets with one signature in common: the work follows their number, not its square."""
+    places = []
+    roots = J.roots
+    monkeypatch.setattr(J, "roots", lambda n, links: places.append(n) or roots(n, links))
+    sets = 400
+    bucket = pa.record_batch({
+        "bucket": np.zeros(sets, np.int64), "id": np.arange(sets), "size": np.full(sets, 10),
+        "sketch": [bytes(8), b"\xff" * 8] * (sets // 2),
+        "signatures": [np.uint64(i // 2).tobytes() for i in range(sets)],
+    })
+    assert sum(links.num_rows for links in J._near_sets(80)(iter([bucket]))) == 0
+    assert sum(places) < 10 * sets
+
+
 def test_odd_rows(spark):
     docs = odd(spark)
     rows = J.group(docs).collect()

@@ -8,6 +8,11 @@ and a set gets a signature for every two of the three: linked sets share one, ho
 their differences fall.  The number of partitions follows from the size, so
 signatures are made per band of sizes, and no pair of sizes that can link is missed.
 
+A signature for no shingles at all tells nothing: a fixed part of all unrelated sets
+has it.  There are therefore some partitions to spare.  Linked sets then differ by at
+most one shingle in one partition more than are spare, so a set with such signatures
+in no more partitions than that is found by its others, and has only those.
+
 1. Sets that share a signature are compared by a parity sketch, which can only
    understate how far they differ.  This leaves families of sets that may link.
 2. Within each family the sets themselves are compared.  A family too large for
@@ -42,6 +47,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Parts of each partition of the domain; a signature leaves out one of them.
 PARTS = 3
+#: Partitions needed for each spare one.
+NEEDED_PER_SPARE = 8
 #: Ratio between the sizes at which neighbouring bands begin, in percent.
 BAND = 125
 #: Buckets that a set's signatures in one band are dealt out to.
@@ -103,10 +110,17 @@ class Bands:
         """Bands that hold sets of ``size``."""
         return range(int(np.searchsorted(self.top, size)), int(np.searchsorted(self.first, size, "right")))
 
-    def partitions(self, band: int) -> int:
-        """So many that two sets differ by at most one shingle in one of them."""
+    def needed(self, band: int) -> int:
+        """So many partitions that two sets differ by at most one shingle in one of them."""
         return (int(self.differ[band]) + 2) // 2
 
+    def spare(self, band: int) -> int:
+        """Partitions beyond those; each is one more in which two sets differ by at most one shingle."""
+        return (self.needed(band) + NEEDED_PER_SPARE // 2) // NEEDED_PER_SPARE
+
+    def partitions(self, band: int) -> int:
+        return self.needed(band) + self.spare(band)
+
     def sketch_bits(self, band: int) -> int:
         return -(-int(self.top[band]) // 64) * 64
 
@@ -122,6 +136,17 @@ def signatures(hashes: np.ndarray, partitions: int, parts: int) -> np.ndarray:
     return mixed(content.ravel() + mixed(np.arange(1, cells + 1, dtype=np.uint64)))
 
 
+def telling(found: np.ndarray, parts: int, spare: int) -> np.ndarray:
+    """Which of a set's signatures it has to be found by.
+
+    Those for no shingles are left out, unless they lie in more than ``spare``
+    partitions.  Two linked sets that both have so many keep theirs and share one.
+    """
+    empty = found == mixed(mixed(np.arange(1, len(found) + 1, dtype=np.uint64)))
+    few = np.count_nonzero(empty.reshape(-1, parts).any(1)) <= spare
+    return ~empty if few else np.ones(len(found), bool)
+
+
 def parity_sketch(hashes: np.ndarray, bits: int) -> bytes:
     """A bit per residue, set if an odd number of shingles have it: each difference flips one bit at most."""
     return np.packbits(np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
@@ -145,6 +170,13 @@ def connect(n: int, links: Callable[[np.ndarray], np.ndarray], root: np.ndarray
         root = roots(n, [np.stack([places, root]), np.stack([waiting[a], b])])
 
 
+def highest(above: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where each of ``places`` ends up by going from place to the one above it."""
+    while not np.array_equal(higher := above[places], places):
+        places = higher
+    return places
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows of each value of ``key``, which lie together but may go on over several batches."""
     held: list[pa.RecordBatch] = []
@@ -201,7 +233,8 @@ def _signed_sets(bands: Bands, splits: list[int], words_each: int):
                     parts = PARTS if bands.differ[band] else 1
                     found = signatures(hashes, partitions, parts)
                     sketch = parity_sketch(hashes, bands.sketch_bits(band))
-                    bucket = np.arange(len(found)) // parts * BUCKETS // partitions
+                    places = np.flatnonzero(telling(found, parts, bands.spare(band)))
+                    found, bucket = found[places], places // parts * BUCKETS // partitions
                     bucket = bucket * splits[band] + (found % np.uint64(splits[band])).astype(np.int64)
                     order = np.argsort(bucket, kind="stable")
                     starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -247,12 +280,16 @@ def _near_sets(percent: int):
                 open_ = np.minimum.reduceat(root[owner], starts) < np.maximum.reduceat(root[owner], starts)
                 for start, end in zip(starts[open_], ends[open_]):
                     members = np.unique(owner[start:end])
-                    known = np.unique(root[members], return_index=True, return_inverse=True)
+                    top = highest(root, members)
+                    known = np.unique(top, return_index=True, return_inverse=True)
                     if len(known[0]) < 2:
                         continue
                     joint = connect(len(members), lambda some: may_link(members[some, None], members), known[1][known[2]])
-                    root = roots(len(ids), [np.stack([np.arange(len(ids)), root]), np.stack([members, members[joint]])])
-            yield forest(ids, root)
+                    # only the roots of members change, so a group costs nothing for the other sets
+                    least = top.copy()
+                    np.minimum.at(least, joint, top)
+                    root[top] = least[joint]
+            yield forest(ids, highest(root, np.arange(len(ids))))
 
     return near
 
