@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from zonepulse.functions.codec import decode_events
 from zonepulse.operators import stream_quality as Q
 from zonepulse.operators import surge_analytics as A
 from zonepulse.operators.counting import surge_results
@@ -23,6 +24,11 @@ def test_filters_on_decoded_fields_parse_each_payload_once(spark):
         assert _plan(df).count("from_json(") == 1
 
 
+def test_payloads_are_made_text_once(spark):
+    raw = spark.range(1).select(F.col("id").cast("string").cast("binary").alias("value"))
+    assert _plan(decode_events(raw, fields=("event_type", "zone_id"), keep=())).count("makeValid") == 1
+
+
 def test_log_reads_prune_run_and_batch_partitions(spark, tmp_path):
     t0 = dt.datetime(2024, 1, 1)
     rows = [(r, b, t0, t0 + dt.timedelta(minutes=5), "ZONE-A1", 1, 0, 1.0, False) for r in (1, 2) for b in (0, 1)]
